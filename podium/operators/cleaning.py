@@ -85,44 +85,3 @@ def sort_results_by_year(results: DataFrame) -> DataFrame:
     """
     return results.orderBy(F.col("year").desc_nulls_last())
 
-
-# DuckDB statements that state the same cleaning over the raw tables; tests
-# compare the Spark cleaners with them.
-CLEAN_RESULTS_SQL = r"""
-SELECT TRY_CAST(regexp_extract(Games, '(\d{4}) (Summer|Winter)', 1) AS INTEGER) AS year,
-       regexp_extract(Games, '(\d{4}) (Summer|Winter)', 2) AS type,
-       Discipline AS discipline,
-       Event AS event,
-       "As" AS "as",
-       athlete_id,
-       NOC AS noc,
-       Team AS team,
-       TRY_CAST(regexp_extract(Pos, '(\d+)', 1) AS INTEGER) AS place,
-       contains(Pos, '=') AS tied,
-       Medal AS medal
-FROM event_results
-"""
-
-CLEAN_BIOS_SQL = r"""
-SELECT athlete_id,
-       replace(Used_name, '•', ' ') AS name,
-       CAST(coalesce(
-           try_strptime(regexp_extract(Born, '\d{1,2} [A-Za-z]+ \d{4}', 0), '%d %B %Y'),
-           try_strptime(regexp_extract(Born, '\d{1,2} [A-Za-z]+ \d{4}', 0), '%d %b %Y'))
-           AS TIMESTAMP) AS born_date,
-       regexp_extract(Born, 'in ([\w\p{L}\s()-]+), ([\w\p{L}\s-]+) \((\w+)\)', 1) AS born_city,
-       regexp_extract(Born, 'in ([\w\p{L}\s()-]+), ([\w\p{L}\s-]+) \((\w+)\)', 2) AS born_region,
-       regexp_extract(Born, 'in ([\w\p{L}\s()-]+), ([\w\p{L}\s-]+) \((\w+)\)', 3) AS born_country,
-       NOC,
-       TRY_CAST(replace(string_split(Measurements, '/')[1], ' cm', '') AS DOUBLE) AS height_cm,
-       TRY_CAST(replace(string_split(Measurements, '/')[2], ' kg', '') AS DOUBLE) AS weight_kg,
-       CAST(coalesce(
-           try_strptime(regexp_extract(Died, '\d{1,2} [A-Za-z]+ \d{4}', 0), '%d %B %Y'),
-           try_strptime(regexp_extract(Died, '\d{1,2} [A-Za-z]+ \d{4}', 0), '%d %b %Y'))
-           AS TIMESTAMP) AS died_date
-FROM athlete_bios
-"""
-
-SORT_RESULTS_BY_YEAR_SQL = (
-    "SELECT * FROM (" + CLEAN_RESULTS_SQL + ") ORDER BY year DESC NULLS LAST"
-)

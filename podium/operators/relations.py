@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.cleaning import CLEAN_BIOS_SQL, CLEAN_RESULTS_SQL
 from podium.schemas import CLEAN_BIOS_COLUMNS, CLEAN_RESULTS_COLUMNS
 
 # Suffix that marks a Youth Olympic Games event.
@@ -103,30 +102,3 @@ def join_bios_participations(bios: DataFrame, results: DataFrame) -> DataFrame:
         parts["event"],
     )
 
-
-# DuckDB statements for the same relations, composed from the cleaning SQL.
-# sql_over_clean_tables prefixes a statement with the clean tables and the
-# non-youth rows, awards and participations as named subqueries.
-def sql_over_clean_tables(body: str) -> str:
-    return (f"WITH results AS ({CLEAN_RESULTS_SQL}), bios AS ({CLEAN_BIOS_SQL}),\n"
-            "non_youth AS (SELECT * FROM results WHERE event IS NOT NULL"
-            " AND NOT suffix(event, '(YOG)')),\n"
-            "awards AS (SELECT DISTINCT year, type, discipline, noc, event, medal"
-            " FROM non_youth WHERE medal IS NOT NULL),\n"
-            "parts AS (SELECT DISTINCT year, type, discipline, noc, event, athlete_id"
-            " FROM non_youth)\n" + body)
-
-
-FILTER_MEDALLED_SQL = sql_over_clean_tables("SELECT * FROM results WHERE medal IS NOT NULL")
-FILTER_NON_YOUTH_SQL = sql_over_clean_tables("SELECT * FROM non_youth")
-FILTER_MEASURED_SQL = sql_over_clean_tables(
-    "SELECT * FROM bios WHERE height_cm IS NOT NULL AND weight_kg IS NOT NULL")
-MEDAL_AWARDS_SQL = sql_over_clean_tables("SELECT * FROM awards")
-PARTICIPATIONS_SQL = sql_over_clean_tables("SELECT * FROM parts")
-JOIN_RESULTS_BIOS_SQL = sql_over_clean_tables(
-    "SELECT r.*, b.name, b.born_date, b.born_city, b.born_region, b.born_country,"
-    " b.height_cm, b.weight_kg, b.died_date, b.NOC AS bio_noc"
-    " FROM results r JOIN bios b ON r.athlete_id = b.athlete_id")
-JOIN_BIOS_PARTICIPATIONS_SQL = sql_over_clean_tables(
-    "SELECT b.*, p.year, p.type, p.discipline, p.noc AS noc, p.event"
-    " FROM bios b JOIN parts p ON b.athlete_id = p.athlete_id")

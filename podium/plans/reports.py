@@ -27,8 +27,8 @@ from podium.operators.relations import (
     medal_awards,
     participating_athletes,
     participations,
-    sql_over_clean_tables,
 )
+from podium.plans.tables import sql_over_clean_tables
 from podium.sources.parquet import RawTables
 
 # ---------------------------------------------------------------- medals
