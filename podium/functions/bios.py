@@ -16,7 +16,9 @@ WEIGHT_UNIT = " kg"
 DATE_PATTERN = r"(\d{1,2} [A-Za-z]+ \d{4})"
 
 # Day, full English month name or its three-letter form, four-digit year.
-DATE_FORMATS = ("d MMMM yyyy", "d MMM yyyy")
+FULL_MONTH_FORMAT = "d MMMM yyyy"
+SHORT_MONTH_FORMAT = "d MMM yyyy"
+SHORT_MONTH_CHARS = 3
 
 # Birthplace after "in ": city, region and a parenthesised committee code.
 # \w is ASCII; \p{L} admits other letters.  The leftmost match wins.
@@ -56,8 +58,15 @@ def parse_date_text(text: Column) -> Column:
     """Read ``D Month YYYY`` (full or three-letter English month, any case) as a date.
 
     Blank, partial or impossible dates (``31 February 1950``) give NULL.
+
+    The month word's length picks the one format that can succeed: English
+    short names all have three letters, and the only three-letter full name,
+    May, reads the same either way.  Blank text is not parsed at all.  This
+    spares the parser a failed attempt, which is costly, on most rows.
     """
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_FORMATS])
+    month_chars = F.length(F.get(F.split(text, " "), 1))
+    return (F.when(month_chars == SHORT_MONTH_CHARS, F.try_to_date(text, SHORT_MONTH_FORMAT))
+            .when(month_chars > SHORT_MONTH_CHARS, F.try_to_date(text, FULL_MONTH_FORMAT)))
 
 
 def text_to_date(text: Column) -> Column:
@@ -65,16 +74,36 @@ def text_to_date(text: Column) -> Column:
     return parse_date_text(date_text(text)).cast("timestamp_ntz")
 
 
+def birthplace_match(born: Column) -> Column:
+    """The whole birthplace match, ``in City, Region (CODE)``; ``''`` if there is none.
+
+    City, region and code are cut from this one match with string functions,
+    so the regular expression runs once per row (common-subexpression
+    elimination shares it between the three columns).  The cuts are exact
+    because of the pattern's character classes: neither the city nor the
+    region may hold a comma, the region and the code hold no parenthesis, so
+    the match has exactly one comma, the region ends at the first " (" after
+    it, and the code runs from that "(" to the closing ")".
+    """
+    return F.regexp_extract(born, BIRTHPLACE_PATTERN, 0)
+
+
+def _after_comma(born: Column) -> Column:
+    # "Region (CODE)": everything after the match's only ", ".
+    return F.substring_index(birthplace_match(born), ", ", -1)
+
+
 def birth_city(born: Column) -> Column:
     """City of the birthplace; ``''`` when the text has no such place."""
-    return F.regexp_extract(born, BIRTHPLACE_PATTERN, 1)
+    before_comma = F.substring_index(birthplace_match(born), ",", 1)
+    return F.substr(before_comma, F.lit(len("in ") + 1))
 
 
 def birth_region(born: Column) -> Column:
     """Region of the birthplace; ``''`` when the text has no such place."""
-    return F.regexp_extract(born, BIRTHPLACE_PATTERN, 2)
+    return F.substring_index(_after_comma(born), " (", 1)
 
 
 def birth_country(born: Column) -> Column:
     """Parenthesised code after the region; ``''`` when the text has no such place."""
-    return F.regexp_extract(born, BIRTHPLACE_PATTERN, 3)
+    return F.substring_index(F.substring_index(_after_comma(born), "(", -1), ")", 1)

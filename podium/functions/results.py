@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 # Case-sensitive, so "1996 summer" and "1906 Intercalated Games" do not match.
 GAMES_PATTERN = r"(\d{4}) (Summer|Winter)"
 
+# The whole match is "DDDD Summer" or "DDDD Winter": the year is its first four
+# characters and the season, six letters either way, starts at the sixth.
+YEAR_CHARS = 4
+SEASON_START, SEASON_CHARS = 6, 6
+
 # The first run of ASCII digits in a position text such as "=3" or "3 h2 r1/4".
 PLACE_PATTERN = r"(\d+)"
 
@@ -16,14 +21,24 @@ PLACE_PATTERN = r"(\d+)"
 MEDAL_RANKS = {"Gold": 1, "Silver": 2, "Bronze": 3}
 
 
+def games_match(games: Column) -> Column:
+    """The first ``DDDD Summer``/``DDDD Winter`` in the edition text; ``''`` if none.
+
+    Year and season are both cut from this one match.  When both are
+    projected together, Spark's common-subexpression elimination runs the
+    regular expression once per row.
+    """
+    return F.regexp_extract(games, GAMES_PATTERN, 0)
+
+
 def games_year(games: Column) -> Column:
     """Year of the first ``DDDD Summer``/``DDDD Winter`` in the edition text, else NULL."""
-    return F.regexp_extract(games, GAMES_PATTERN, 1).try_cast("int")
+    return F.substring(games_match(games), 1, YEAR_CHARS).try_cast("int")
 
 
 def games_type(games: Column) -> Column:
     """Season word of that match; ``''`` when nothing matches, NULL for NULL text."""
-    return F.regexp_extract(games, GAMES_PATTERN, 2)
+    return F.substring(games_match(games), SEASON_START, SEASON_CHARS)
 
 
 def place(pos: Column) -> Column:
