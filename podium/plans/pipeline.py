@@ -22,7 +22,7 @@ from podium.sources.jdbc import (
     row_counts,
     scan_published,
 )
-from podium.sources.parquet import RawTables
+from podium.sources.parquet import RawTables, materialize_clean_tables, shared_work_dir
 
 
 def publish_results(spark: SparkSession, source_dir: str, target: JdbcTarget,
@@ -119,10 +119,17 @@ def report_suite(results: DataFrame, bios: DataFrame) -> DataFrame:
     return out
 
 
-def run_report_suite_from_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The report suite over tables cleaned from the raw folder (no database)."""
-    t = RawTables(spark, source_dir)
-    return report_suite(t.results, t.bios)
+def run_report_suite_from_raw(spark: SparkSession, source_dir: str,
+                              work_dir: str | None = None) -> DataFrame:
+    """The report suite over the raw folder, without a database.
+
+    The raw text is parsed once: both clean tables are written to
+    ``work_dir`` (by default a new folder under the session's shared
+    checkpoint folder) and the seven reports read them from there.
+    """
+    folder = work_dir or shared_work_dir(spark, "report-suite")
+    results, bios = materialize_clean_tables(spark, source_dir, folder)
+    return report_suite(results, bios)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,6 +9,8 @@ Catalyst.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,3 +115,29 @@ def read_clean_parquet(spark: SparkSession, results_path: str, bios_path: str
     results = spark.read.schema(CLEAN_RESULTS_SCHEMA).parquet(results_path)
     bios = spark.read.schema(CLEAN_BIOS_SCHEMA).parquet(bios_path)
     return results, bios
+
+
+def shared_work_dir(spark: SparkSession, label: str) -> str:
+    """A new folder name under the cluster's shared checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir``, or the
+    context's checkpoint directory); tables written there survive the loss
+    of any executor and cut the lineage of what is read back from them.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    return f"{base.rstrip('/')}/podium-{label}-{uuid.uuid4().hex}"
+
+
+def materialize_clean_tables(spark: SparkSession, source_dir: str, work_dir: str
+                             ) -> tuple[DataFrame, DataFrame]:
+    """Clean both raw tables once into ``work_dir`` and return the typed tables read back.
+
+    Jobs that use the clean tables several times (the report suite) then
+    parse the raw text once instead of once per use.
+    """
+    tables = RawTables(spark, source_dir)
+    tables.results.write.parquet(f"{work_dir}/results")
+    tables.bios.write.parquet(f"{work_dir}/bios")
+    return read_clean_parquet(spark, f"{work_dir}/results", f"{work_dir}/bios")
