@@ -134,3 +134,25 @@ def test_reports_read_from_the_database_match_reports_from_raw(spark, tiny_dir):
     results, bios = pipeline.read_published(spark, target)
     assert multiset(pipeline.report_suite(results, bios)) == \
         multiset(pipeline.run_report_suite_from_raw(spark, tiny_dir))
+
+
+def test_a_failed_overwrite_leaves_the_old_table_whole(spark):
+    target = derby()
+    old = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k bigint, v string")
+    assert jdbc.jdbc_write(old, "kv", target) == 20
+    # Rows whose columns the table does not have cannot be moved in: the
+    # transaction rolls back and the old rows stay, none half-replaced.
+    wrong = spark.createDataFrame([(1, 2.5)], "k bigint, w double")
+    with pytest.raises(Exception):
+        jdbc.jdbc_write(wrong, "kv", target, mode="overwrite")
+    read = jdbc.scan_published(spark, "kv", target, column="k", num_partitions=2)
+    assert multiset(read) == multiset(old)
+
+
+def test_staging_tables_are_dropped_after_the_move(spark):
+    target = derby()
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    jdbc.jdbc_write(df, "once", target)
+    tables = jdbc.read_query(
+        spark, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", target).collect()
+    assert [r[0] for r in tables] == ["ONCE"]
