@@ -77,11 +77,18 @@ def clean_bios(raw: DataFrame) -> DataFrame:
     return raw.select(*clean_bio_columns(raw))
 
 
+# Keys that order the lines within one year.  Any order is acceptable there;
+# these give the range partitioner values to cut at, so that one busy year is
+# spread over many sort tasks instead of landing whole in one.
+WITHIN_YEAR_ORDER = ("athlete_id", "discipline", "event", "place")
+
+
 def sort_results_by_year(results: DataFrame) -> DataFrame:
     """Results newest year first, unknown years last (a range-partitioned global sort).
 
     Only the publishing step needs this order; reports never sort the whole
     table.
     """
-    return results.orderBy(F.col("year").desc_nulls_last())
+    return results.orderBy(F.col("year").desc_nulls_last(),
+                           *[F.col(c).asc_nulls_last() for c in WITHIN_YEAR_ORDER])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.plans import analytics, audits, pipeline, reports, tables
 
@@ -63,3 +64,20 @@ def test_results_side_is_aggregated_before_the_join(spark, tiny_dir, capsys):
     join_at = min(i for i in (text.find("BroadcastHashJoin"), text.find("SortMergeJoin"))
                   if i >= 0)
     assert "HashAggregate" in text[join_at:]
+
+
+def test_a_busy_year_is_spread_over_several_sort_tasks(spark):
+    # Made-up lines: one year holds almost every row.
+    rows = [(2024, f"e{i % 50}", i) for i in range(4000)] + [(1996, "e", 1)] * 10
+    df = spark.createDataFrame(rows, "year int, event string, athlete_id bigint") \
+        .withColumn("discipline", F.lit("d")).withColumn("place", F.lit(1))
+    from podium.operators.cleaning import sort_results_by_year
+
+    # Small data would be coalesced into one partition; look at the range split itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = sort_results_by_year(df.repartition(8)).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < len(rows) / 2
