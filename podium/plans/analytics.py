@@ -188,6 +188,61 @@ def age_by_games(results: DataFrame, bios: DataFrame) -> DataFrame:
             .agg((age_sum / pairs).alias("avg_age"), pairs.alias("pairs")))
 
 
+# ---------------------------------------------------------------- added breakdowns
+
+# Separator between the clubs of a biography's affiliations text.
+AFFILIATION_SEPARATOR = " / "
+
+
+def medal_table_by_region(results: DataFrame, committees: DataFrame) -> DataFrame:
+    """Gold, silver, bronze and total awards per country name, through the committee list.
+
+    Awards are counted per (code, medal text) first, so the join with the
+    committee list sees a few rows per code; codes without a region count
+    under NULL.
+    """
+    medal = F.col("medal")
+    per_code = (medal_awards(results).groupBy("noc")
+                .agg(F.count(F.when(medal == "Gold", 1)).alias("_g"),
+                     F.count(F.when(medal == "Silver", 1)).alias("_s"),
+                     F.count(F.when(medal == "Bronze", 1)).alias("_b"),
+                     F.count(medal).alias("_t")))
+    names = committees.select(F.col("NOC").alias("_code"), "region")
+    table = (per_code.join(names, per_code["noc"] == names["_code"], "left")
+             .groupBy("region")
+             .agg(F.sum("_g").alias("gold"), F.sum("_s").alias("silver"),
+                  F.sum("_b").alias("bronze"), F.sum("_t").alias("total")))
+    return table.orderBy(F.col("gold").desc(), F.col("silver").desc(),
+                         F.col("bronze").desc(), F.col("region").asc_nulls_last())
+
+
+def participation_by_sex_and_year(results: DataFrame, raw_bios: DataFrame) -> DataFrame:
+    """Distinct participating athletes per (Sex of the biography, year); seasons merged.
+
+    Like the country breakdown, both sides are reduced to distinct pairs
+    first, so the joined (athlete, year, Sex) triples are distinct already.
+    """
+    years = filter_non_youth(results).select("athlete_id", "year").distinct()
+    sexes = raw_bios.select("athlete_id", F.col("Sex").alias("sex")).distinct()
+    return (years.join(sexes, "athlete_id", "inner")
+            .groupBy("sex", "year").agg(_count("athlete_count")))
+
+
+def affiliation_counts(raw_bios: DataFrame) -> DataFrame:
+    """Distinct athletes per club named in the affiliations text, largest first.
+
+    The text is split at `` / ``; a club repeated in one biography counts
+    once for that athlete.  Pairs are deduplicated on (club, athlete), so a
+    club with very many members is spread over all tasks.
+    """
+    clubs = raw_bios.select(
+        "athlete_id",
+        F.explode(F.split(F.col("Affiliations"), AFFILIATION_SEPARATOR, -1)).alias("club"))
+    counts = (clubs.where(F.col("club") != "")
+              .groupBy("club").agg(F.count_distinct("athlete_id").alias("athletes")))
+    return sort_by_measure(counts, "athletes", ["club"])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -248,6 +303,20 @@ def run_age_by_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return age_by_games(t.results, t.bios)
 
 
+def run_medal_table_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = RawTables(spark, source_dir)
+    return medal_table_by_region(t.results, t.committees)
+
+
+def run_participation_by_sex_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = RawTables(spark, source_dir)
+    return participation_by_sex_and_year(t.results, t.raw_bios)
+
+
+def run_affiliation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return affiliation_counts(RawTables(spark, source_dir).raw_bios)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each breakdown returns.
 
@@ -304,3 +373,20 @@ AGE_BY_GAMES_SQL = sql_over_clean_tables(
     "SELECT p.year, p.type, avg(p.year - year(b.born_date)) AS avg_age, count(*) AS pairs"
     " FROM parts p JOIN bios b ON p.athlete_id = b.athlete_id"
     " WHERE p.year IS NOT NULL AND b.born_date IS NOT NULL GROUP BY p.year, p.type")
+
+MEDAL_TABLE_BY_REGION_SQL = sql_over_clean_tables(
+    "SELECT c.region, count(*) FILTER (WHERE a.medal = 'Gold') AS gold,"
+    " count(*) FILTER (WHERE a.medal = 'Silver') AS silver,"
+    " count(*) FILTER (WHERE a.medal = 'Bronze') AS bronze, count(a.medal) AS total"
+    " FROM awards a LEFT JOIN noc_regions c ON a.noc = c.NOC GROUP BY c.region"
+    " ORDER BY gold DESC, silver DESC, bronze DESC, c.region ASC NULLS LAST")
+
+PARTICIPATION_BY_SEX_AND_YEAR_SQL = sql_over_clean_tables(
+    "SELECT b.Sex AS sex, r.year, count(DISTINCT r.athlete_id) AS athlete_count"
+    " FROM non_youth r JOIN athlete_bios b ON r.athlete_id = b.athlete_id"
+    " GROUP BY b.Sex, r.year")
+
+AFFILIATION_COUNTS_SQL = (
+    "SELECT club, count(DISTINCT athlete_id) AS athletes FROM ("
+    " SELECT athlete_id, unnest(string_split(Affiliations, ' / ')) AS club FROM athlete_bios)"
+    " WHERE club <> '' GROUP BY club ORDER BY athletes DESC, club ASC NULLS LAST")

@@ -59,6 +59,10 @@ CASES = [
      A.ATHLETE_CAREER_SUMMARY_SQL, False),
     ("physique_by_discipline", A.run_physique_by_discipline, A.PHYSIQUE_BY_DISCIPLINE_SQL, False),
     ("age_by_games", A.run_age_by_games, A.AGE_BY_GAMES_SQL, False),
+    ("medal_table_by_region", A.run_medal_table_by_region, A.MEDAL_TABLE_BY_REGION_SQL, True),
+    ("participation_by_sex_and_year", A.run_participation_by_sex_and_year,
+     A.PARTICIPATION_BY_SEX_AND_YEAR_SQL, False),
+    ("affiliation_counts", A.run_affiliation_counts, A.AFFILIATION_COUNTS_SQL, True),
 ]
 
 
