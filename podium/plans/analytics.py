@@ -317,7 +317,7 @@ def run_affiliation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return affiliation_counts(RawTables(spark, source_dir).raw_bios)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables stating what each breakdown returns.
 
 MEDAL_TABLE_BY_COUNTRY_SQL = sql_over_clean_tables(

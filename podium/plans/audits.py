@@ -283,7 +283,7 @@ def run_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation_summary(t.raw_results, t.raw_bios, t.committees)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables stating what each audit returns.
 
 _DATE = r"regexp_extract(raw_text, '\d{1,2} [A-Za-z]+ \d{4}', 0)"

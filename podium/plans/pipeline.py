@@ -132,7 +132,7 @@ def run_report_suite_from_raw(spark: SparkSession, source_dir: str,
     return report_suite(results, bios)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables: the row counts a complete publish
 # leaves behind, and the tagged rows of the report suite.
 

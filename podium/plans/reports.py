@@ -204,7 +204,7 @@ def run_participation_by_year(spark: SparkSession, source_dir: str) -> DataFrame
     return participation_by_year(RawTables(spark, source_dir).results)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the raw tables that state what each report returns.
 # Ties at a top-k cut are broken by the group key ascending, NULLs last, as in
 # the Spark reports.

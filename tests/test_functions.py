@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from podium.functions import bios as B
 from podium.functions import results as R
 
+# Raw texts below (names, places, dates) are made up for the tests; each one
+# exercises one parsing rule.
+
 POSITIONS = [
     ("1", 1, False),
     ("=17", 17, True),
