@@ -1,5 +1,13 @@
 """Reading and writing the raw and clean tables: Parquet folders and JDBC databases."""
 
+from podium.sources.jdbc import (
+    JdbcTarget,
+    TableExistsError,
+    jdbc_write,
+    publish_table,
+    register_catalog_table,
+    scan_published,
+)
 from podium.sources.parquet import (
     read_clean_parquet,
     save_clean_parquet,
@@ -10,6 +18,12 @@ from podium.sources.parquet import (
 )
 
 __all__ = [
+    "JdbcTarget",
+    "TableExistsError",
+    "jdbc_write",
+    "publish_table",
+    "register_catalog_table",
+    "scan_published",
     "read_clean_parquet",
     "save_clean_parquet",
     "scan_bios",
