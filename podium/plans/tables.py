@@ -167,3 +167,9 @@ JOIN_BIOS_PARTICIPATIONS_SQL = sql_over_clean_tables(
 
 SCAN_RESULTS_SQL = "SELECT * FROM event_results"
 SCAN_BIOS_SQL = "SELECT * FROM athlete_bios"
+
+NORMALIZE_COLUMN_NAMES_SQL = (
+    "SELECT 'event_results' AS table_name, column_name AS raw_name,"
+    " replace(lower(column_name), ' ', '_') AS clean_name FROM (DESCRIBE event_results)"
+    " UNION ALL SELECT 'athlete_bios', column_name, replace(lower(column_name), ' ', '_')"
+    " FROM (DESCRIBE athlete_bios)")

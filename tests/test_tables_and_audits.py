@@ -14,6 +14,9 @@ from tests.conftest import duck
 CASES = [
     ("scan_results", T.run_scan_results, T.SCAN_RESULTS_SQL, False),
     ("scan_bios", T.run_scan_bios, T.SCAN_BIOS_SQL, False),
+    ("normalize_column_names", T.run_normalize_column_names, T.NORMALIZE_COLUMN_NAMES_SQL,
+     False),
+    ("sort_results_by_year", T.run_sort_results_by_year, T.SORT_RESULTS_BY_YEAR_SQL, False),
     ("clean_results", T.run_clean_results, T.CLEAN_RESULTS_SQL, False),
     ("clean_bios", T.run_clean_bios, T.CLEAN_BIOS_SQL, False),
     ("filter_medalled", T.run_filter_medalled, T.FILTER_MEDALLED_SQL, False),
