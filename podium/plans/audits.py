@@ -105,8 +105,7 @@ BIO_SOURCES = {
 
 def _lost_counts(raw: DataFrame, clean: list[Column], sources: dict[str, str]) -> DataFrame:
     """One aggregate row per table, unpivoted to (column_name, source_filled, lost)."""
-    staged = raw.select(*[F.col(s) for s in sorted(set(sources.values()))],
-                        *[c for c in clean])
+    staged = raw.select(*sorted(set(sources.values())), *clean)
     types = dict(staged.dtypes)
     measures = []
     for name, source in sources.items():
@@ -124,10 +123,8 @@ def _lost_counts(raw: DataFrame, clean: list[Column], sources: dict[str, str]) -
 
 def parse_quality_profile(raw_results: DataFrame, raw_bios: DataFrame) -> DataFrame:
     """Per cleaned column, rows with a raw value that the cleaning turned into NULL or ''."""
-    result_cols = [c for c in clean_result_columns(raw_results)]
-    bio_cols = [c for c in clean_bio_columns(raw_bios)]
-    return _lost_counts(raw_results, result_cols, RESULT_SOURCES).unionByName(
-        _lost_counts(raw_bios, bio_cols, BIO_SOURCES))
+    return _lost_counts(raw_results, clean_result_columns(raw_results), RESULT_SOURCES) \
+        .unionByName(_lost_counts(raw_bios, clean_bio_columns(raw_bios), BIO_SOURCES))
 
 
 # ---------------------------------------------------------------- duplicates and orphans
