@@ -81,3 +81,12 @@ def test_a_busy_year_is_spread_over_several_sort_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == len(rows)
     assert max(sizes) < len(rows) / 2
+
+
+def test_publishing_order_is_newest_year_first_with_unknown_years_last(spark, odd_dir):
+    from podium.plans.tables import run_sort_results_by_year
+
+    years = [r.year for r in run_sort_results_by_year(spark, odd_dir).select("year").collect()]
+    known = [y for y in years if y is not None]
+    assert known == sorted(known, reverse=True)
+    assert years == known + [None] * (len(years) - len(known))
