@@ -175,44 +175,51 @@ def unknown_committee_codes(raw_results: DataFrame, committees: DataFrame) -> Da
 # ---------------------------------------------------------------- summary
 
 
+def _rows_matched(counts: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """Per-key counts marked with whether the key appears in ``known`` (a left join)."""
+    keys = known.select(F.col(known_key).alias("_known_key")).distinct() \
+        .withColumn("_known", F.lit(True))
+    return counts.join(keys, counts[key] == keys["_known_key"], "left")
+
+
 def validation_summary(raw_results: DataFrame, raw_bios: DataFrame,
                        committees: DataFrame) -> DataFrame:
-    """One row per data-quality check: check, violations, checked_rows."""
-    line_checks = raw_results.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("Games").isNotNull()
-                       & result_fn.games_year(F.col("Games")).isNull(), 1)).alias("games"),
-        F.count(F.when(F.col("Pos").isNotNull()
-                       & result_fn.place(F.col("Pos")).isNull(), 1)).alias("pos"),
-    )
-    copies = (raw_results.groupBy(*raw_results.columns).agg(F.count(F.lit(1)).alias("c"))
-              .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("v")))
-    repeats = (raw_bios.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("c"))
-               .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("v"),
-                    F.coalesce(F.sum("c"), F.lit(0)).alias("n")))
-    orphans = (results_without_bio(raw_results, raw_bios)
-               .agg(F.coalesce(F.sum("result_rows"), F.lit(0)).alias("v")))
-    unknown = (unknown_committee_codes(raw_results, committees)
-               .agg(F.coalesce(F.sum("result_rows"), F.lit(0)).alias("v")))
-
-    def check(name: str, violations: DataFrame, col: str = "v") -> DataFrame:
-        return violations.crossJoin(line_checks.select("n")).select(
-            F.lit(name).alias("check"), F.col(col).cast("bigint").alias("violations"),
-            F.col("n").cast("bigint").alias("checked_rows"))
+    """One row per data-quality check: check, violations, checked_rows.
 
+    Every check is one aggregation that yields its violations and the rows it
+    checked together; the orphan and unknown-code checks count lines per
+    athlete or code first, so their joins see one row per key.
+    """
+    c, missing = F.col("c"), F.col("_known").isNull()
+
+    def summary(name: str, df: DataFrame, violations, checked) -> DataFrame:
+        row = df.agg(F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"),
+                     F.coalesce(checked, F.lit(0)).cast("bigint").alias("checked_rows"))
+        return row.select(F.lit(name).alias("check"), "violations", "checked_rows")
+
+    copies = raw_results.groupBy(*raw_results.columns).agg(F.count(F.lit(1)).alias("c"))
+    repeats = raw_bios.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("c"))
+    per_athlete = raw_results.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("c"))
+    per_code = raw_results.groupBy("NOC").agg(F.count(F.lit(1)).alias("c"))
+    games, pos = F.col("Games"), F.col("Pos")
     return (
-        check("duplicate_result_rows", copies)
-        .unionByName(repeats.select(F.lit("repeated_bio_ids").alias("check"),
-                                    F.col("v").cast("bigint").alias("violations"),
-                                    F.col("n").cast("bigint").alias("checked_rows")))
-        .unionByName(check("results_without_bio", orphans))
-        .unionByName(check("unknown_committee_codes", unknown))
-        .unionByName(line_checks.select(F.lit("unparsed_games").alias("check"),
-                                        F.col("games").alias("violations"),
-                                        F.col("n").alias("checked_rows")))
-        .unionByName(line_checks.select(F.lit("unparsed_positions").alias("check"),
-                                        F.col("pos").alias("violations"),
-                                        F.col("n").alias("checked_rows")))
+        summary("duplicate_result_rows", copies, F.sum(c - 1), F.sum(c))
+        .unionByName(summary("repeated_bio_ids", repeats, F.sum(c - 1), F.sum(c)))
+        .unionByName(summary(
+            "results_without_bio",
+            _rows_matched(per_athlete, "athlete_id", raw_bios, "athlete_id"),
+            F.sum(F.when(missing, c)), F.sum(c)))
+        .unionByName(summary(
+            "unknown_committee_codes", _rows_matched(per_code, "NOC", committees, "NOC"),
+            F.sum(F.when(missing, c)), F.sum(c)))
+        .unionByName(summary(
+            "unparsed_games", raw_results,
+            F.count(F.when(games.isNotNull() & result_fn.games_year(games).isNull(), 1)),
+            F.count(F.lit(1))))
+        .unionByName(summary(
+            "unparsed_positions", raw_results,
+            F.count(F.when(pos.isNotNull() & result_fn.place(pos).isNull(), 1)),
+            F.count(F.lit(1))))
     )
 
 
