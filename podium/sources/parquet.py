@@ -10,6 +10,7 @@ Catalyst.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,29 +53,34 @@ def scan_committees(spark: SparkSession, path: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to the raw and clean tables of one source folder."""
+    """Lazy access to the raw and clean tables of one source folder.
+
+    Each table is built once per object: the file listing of a large input
+    (many files) happens once, and every use shares one plan, so Spark can
+    reuse its exchanges.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
 
-    @property
+    @cached_property
     def raw_results(self) -> DataFrame:
         return scan_results(self.spark, table_path(self.source_dir, RESULTS_TABLE))
 
-    @property
+    @cached_property
     def raw_bios(self) -> DataFrame:
         return scan_bios(self.spark, table_path(self.source_dir, BIOS_TABLE))
 
-    @property
+    @cached_property
     def committees(self) -> DataFrame:
         return scan_committees(self.spark, table_path(self.source_dir, COMMITTEES_TABLE))
 
-    @property
+    @cached_property
     def results(self) -> DataFrame:
         return clean_results(self.raw_results)
 
-    @property
+    @cached_property
     def bios(self) -> DataFrame:
         return clean_bios(self.raw_bios)
 
