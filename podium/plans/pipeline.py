@@ -74,6 +74,10 @@ def read_published(spark: SparkSession, target: JdbcTarget, results_table: str =
 
 REPORT_SUITE_COLUMNS = ("report", "label", "year", "count_value", "avg_height", "avg_weight")
 
+# The clean columns the seven reports read.
+REPORT_RESULTS_INPUTS = ("year", "type", "discipline", "event", "athlete_id", "noc", "medal")
+REPORT_BIOS_INPUTS = ("athlete_id", "name", "born_country", "NOC", "height_cm", "weight_kg")
+
 
 def _tagged(name: str, df: DataFrame, label: str | None = None, year: str | None = None,
             count: str | None = None, physique: bool = False) -> DataFrame:
@@ -123,12 +127,13 @@ def run_report_suite_from_raw(spark: SparkSession, source_dir: str,
                               work_dir: str | None = None) -> DataFrame:
     """The report suite over the raw folder, without a database.
 
-    The raw text is parsed once: both clean tables are written to
-    ``work_dir`` (by default a new folder under the session's shared
-    checkpoint folder) and the seven reports read them from there.
+    The raw text is parsed once: the clean columns the reports read are
+    written to ``work_dir`` (by default a new folder under the session's
+    shared checkpoint folder) and the seven reports read them from there.
     """
     folder = work_dir or shared_work_dir(spark, "report-suite")
-    results, bios = materialize_clean_tables(spark, source_dir, folder)
+    results, bios = materialize_clean_tables(spark, source_dir, folder,
+                                             REPORT_RESULTS_INPUTS, REPORT_BIOS_INPUTS)
     return report_suite(results, bios)
 
 

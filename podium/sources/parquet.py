@@ -136,14 +136,21 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/podium-{label}-{uuid.uuid4().hex}"
 
 
-def materialize_clean_tables(spark: SparkSession, source_dir: str, work_dir: str
+def materialize_clean_tables(spark: SparkSession, source_dir: str, work_dir: str,
+                             results_columns: tuple[str, ...] | None = None,
+                             bios_columns: tuple[str, ...] | None = None
                              ) -> tuple[DataFrame, DataFrame]:
     """Clean both raw tables once into ``work_dir`` and return the typed tables read back.
 
     Jobs that use the clean tables several times (the report suite) then
-    parse the raw text once instead of once per use.
+    parse the raw text once instead of once per use.  Only the listed
+    columns are computed and written (all of them by default): a column the
+    jobs never read, such as the parsed dates, is never parsed.
     """
     tables = RawTables(spark, source_dir)
-    tables.results.write.parquet(f"{work_dir}/results")
-    tables.bios.write.parquet(f"{work_dir}/bios")
-    return read_clean_parquet(spark, f"{work_dir}/results", f"{work_dir}/bios")
+    results = tables.results.select(*(results_columns or tables.results.columns))
+    bios = tables.bios.select(*(bios_columns or tables.bios.columns))
+    results.write.parquet(f"{work_dir}/results")
+    bios.write.parquet(f"{work_dir}/bios")
+    return (spark.read.schema(results.schema).parquet(f"{work_dir}/results"),
+            spark.read.schema(bios.schema).parquet(f"{work_dir}/bios"))
