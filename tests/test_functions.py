@@ -180,3 +180,15 @@ def test_games_cut_equals_regex_groups_and_never_raises(spark, texts):
     groups = df.select(F.regexp_extract("t", R.GAMES_PATTERN, 1).try_cast("int"),
                        F.regexp_extract("t", R.GAMES_PATTERN, 2)).collect()
     assert cut == groups
+
+
+@pytest.mark.parametrize("policy", ["LEGACY", "EXCEPTION"])
+def test_dates_do_not_depend_on_the_parser_policy(spark, policy):
+    df = _one_column(spark, [d for d, _, _ in DATES])
+    old = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+    try:
+        got = [r[0] for r in df.select(B.text_to_date(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", old)
+    assert got == [v for _, _, v in DATES]
