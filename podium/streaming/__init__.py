@@ -13,12 +13,18 @@ from podium.streaming.ingest import (
     stream_publish_results,
 )
 from podium.streaming.running import (
+    read_medal_counts,
+    read_participation_by_year,
+    read_running_counts,
     running_medal_counts,
     running_participation_by_year,
 )
 
 __all__ = [
+    "read_medal_counts",
+    "read_participation_by_year",
     "read_raw_stream",
+    "read_running_counts",
     "running_medal_counts",
     "running_participation_by_year",
     "stream_clean_bios",

@@ -4,9 +4,14 @@ Both counts need "each thing once" across files: an award whose crew lines
 arrive in different files, an athlete seen in many files.  A streaming
 ``dropDuplicates`` on the key keeps the keys already seen in the state store
 (partitioned by key across the shuffle partitions, checkpointed with the
-query), and the aggregation on top keeps the counts.  The complete count
-table is rewritten after every batch; it is small (one row per committee or
-year).
+query), and the aggregation on top keeps the counts.
+
+The output folder is an append-only log: after each batch the counts that
+changed are appended with the batch id (update mode), and
+:func:`read_running_counts` takes the latest count of each key.  Nothing is
+ever overwritten, so a reader never sees a half-written table, and a batch
+replayed after a restart appends the same rows again, which the reader
+collapses.
 """
 
 from __future__ import annotations
@@ -35,26 +40,47 @@ def participation_by_year_stream(raw_stream: DataFrame) -> DataFrame:
     return seen.groupBy("year").agg(F.count("athlete_id").alias("athlete_count"))
 
 
-def _snapshot_writer(table_path: str):
+BATCH_COLUMN = "batch_id"
+
+
+def _update_appender(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(table_path))
 
     return write
 
 
 def _keep_counts(counts: DataFrame, table_path: str, checkpoint_dir: str,
                  available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(table_path))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(_update_appender(table_path))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now, processing_time).start()
 
 
+def read_running_counts(spark: SparkSession, table_path: str, key: str,
+                        count: str) -> DataFrame:
+    """The current count of every key: the value of its latest batch in the log."""
+    log = spark.read.parquet(table_path)
+    return log.groupBy(key).agg(F.max_by(count, BATCH_COLUMN).alias(count))
+
+
+def read_medal_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current award counts per committee, as kept by :func:`running_medal_counts`."""
+    return read_running_counts(spark, table_path, "noc", "total_medals")
+
+
+def read_participation_by_year(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current distinct athletes per year, as kept by :func:`running_participation_by_year`."""
+    return read_running_counts(spark, table_path, "year", "athlete_count")
+
+
 def running_medal_counts(spark: SparkSession, landing_dir: str, table_path: str,
                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Keep award counts per committee in the Parquet folder ``table_path``."""
+    """Keep award counts per committee in the Parquet log ``table_path``."""
     stream = read_raw_stream(spark, landing_dir, RAW_RESULTS_SCHEMA, max_files_per_trigger)
     return _keep_counts(medal_count_stream(stream), table_path, checkpoint_dir,
                         available_now, processing_time)
@@ -65,7 +91,7 @@ def running_participation_by_year(spark: SparkSession, landing_dir: str, table_p
                                   max_files_per_trigger: int | None = None,
                                   available_now: bool = True,
                                   processing_time: str | None = None) -> StreamingQuery:
-    """Keep distinct participating athletes per year in the Parquet folder ``table_path``."""
+    """Keep distinct participating athletes per year in the Parquet log ``table_path``."""
     stream = read_raw_stream(spark, landing_dir, RAW_RESULTS_SCHEMA, max_files_per_trigger)
     return _keep_counts(participation_by_year_stream(stream), table_path, checkpoint_dir,
                         available_now, processing_time)

@@ -46,12 +46,12 @@ def test_running_counts_equal_batch_reports(spark, scratch, tiny_dir):
     medals = run_waves(spark, scratch, tiny_dir, "event_results",
                        lambda l, o, c: streaming.running_medal_counts(
                            spark, l, o, c, max_files_per_trigger=2))
-    assert multiset(spark.read.parquet(medals)) == \
+    assert multiset(streaming.read_medal_counts(spark, medals)) == \
         multiset(reports.medal_counts_all_countries(results))
     years = run_waves(spark, scratch, tiny_dir, "event_results",
                       lambda l, o, c: streaming.running_participation_by_year(
                           spark, l, o, c, max_files_per_trigger=2))
-    assert multiset(spark.read.parquet(years)) == \
+    assert multiset(streaming.read_participation_by_year(spark, years)) == \
         multiset(reports.participation_by_year(results))
 
 
@@ -75,3 +75,17 @@ def test_published_stream_equals_batch_cleaning(spark, scratch, tiny_dir):
                                                                max_files_per_trigger=2))
     read = jdbc.scan_published(spark, "results", target, schema=CLEAN_RESULTS_SCHEMA)
     assert multiset(read) == multiset(RawTables(spark, tiny_dir).results)
+
+
+def test_a_replayed_update_batch_changes_no_count(spark, scratch):
+    from podium.streaming.running import _update_appender
+
+    path = os.path.join(scratch, f"log-{uuid.uuid4().hex}")
+    write = _update_appender(path)
+    first = spark.createDataFrame([("NOR", 2), (None, 1)], "noc string, total_medals bigint")
+    second = spark.createDataFrame([("NOR", 3)], "noc string, total_medals bigint")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    got = multiset(streaming.read_medal_counts(spark, path))
+    assert got == Counter({("NOR", 3): 1, (None, 1): 1})
