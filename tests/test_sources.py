@@ -147,6 +147,9 @@ def test_a_failed_overwrite_leaves_the_old_table_whole(spark):
         jdbc.jdbc_write(wrong, "kv", target, mode="overwrite")
     read = jdbc.scan_published(spark, "kv", target, column="k", num_partitions=2)
     assert multiset(read) == multiset(old)
+    tables = jdbc.read_query(
+        spark, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", target).collect()
+    assert [r[0] for r in tables] == ["KV"]
 
 
 def test_staging_tables_are_dropped_after_the_move(spark):
