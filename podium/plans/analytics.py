@@ -243,6 +243,28 @@ def affiliation_counts(raw_bios: DataFrame) -> DataFrame:
     return sort_by_measure(counts, "athletes", ["club"])
 
 
+def games_overview(results: DataFrame) -> DataFrame:
+    """Per edition (year, season) of non-youth events: lines, athletes, committees,
+    events and medal awards, oldest first.
+
+    Events are distinct (discipline, event) pairs and awards distinct
+    (discipline, committee, event, medal) keys, NULLs counting as values.  The
+    several distinct counts are one aggregation: Catalyst expands each line
+    once per count and deduplicates on (edition, value) before the shuffle,
+    so a busy edition is spread over all tasks.
+    """
+    award = F.when(F.col("medal").isNotNull(),
+                   F.struct("discipline", "noc", "event", "medal"))
+    overview = filter_non_youth(results).groupBy("year", "type").agg(
+        _count("lines"),
+        F.count_distinct("athlete_id").alias("athletes"),
+        F.count_distinct("noc").alias("committees"),
+        F.count_distinct(F.struct("discipline", "event")).alias("events"),
+        F.count_distinct(award).alias("awards"),
+    )
+    return overview.orderBy(F.col("year").asc_nulls_last(), F.col("type").asc_nulls_last())
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -313,6 +335,10 @@ def run_participation_by_sex_and_year(spark: SparkSession, source_dir: str) -> D
     return participation_by_sex_and_year(t.results, t.raw_bios)
 
 
+def run_games_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return games_overview(RawTables(spark, source_dir).results)
+
+
 def run_affiliation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return affiliation_counts(RawTables(spark, source_dir).raw_bios)
 
@@ -390,3 +416,10 @@ AFFILIATION_COUNTS_SQL = (
     "SELECT club, count(DISTINCT athlete_id) AS athletes FROM ("
     " SELECT athlete_id, unnest(string_split(Affiliations, ' / ')) AS club FROM athlete_bios)"
     " WHERE club <> '' GROUP BY club ORDER BY athletes DESC, club ASC NULLS LAST")
+
+GAMES_OVERVIEW_SQL = sql_over_clean_tables(
+    "SELECT year, type, count(*) AS lines, count(DISTINCT athlete_id) AS athletes,"
+    " count(DISTINCT noc) AS committees, count(DISTINCT (discipline, event)) AS events,"
+    " count(DISTINCT CASE WHEN medal IS NOT NULL THEN (discipline, noc, event, medal) END)"
+    " AS awards FROM non_youth GROUP BY year, type"
+    " ORDER BY year ASC NULLS LAST, type ASC NULLS LAST")

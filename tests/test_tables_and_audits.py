@@ -66,6 +66,7 @@ CASES = [
     ("participation_by_sex_and_year", A.run_participation_by_sex_and_year,
      A.PARTICIPATION_BY_SEX_AND_YEAR_SQL, False),
     ("affiliation_counts", A.run_affiliation_counts, A.AFFILIATION_COUNTS_SQL, True),
+    ("games_overview", A.run_games_overview, A.GAMES_OVERVIEW_SQL, True),
 ]
 
 
