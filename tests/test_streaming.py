@@ -59,12 +59,15 @@ def test_replayed_batch_adds_no_rows(spark, tiny_dir):
     target = jdbc.JdbcTarget(url=f"jdbc:derby:memory:s{uuid.uuid4().hex};create=true",
                              driver="org.apache.derby.jdbc.EmbeddedDriver")
     batch = RawTables(spark, tiny_dir).results.limit(50)
-    handler = ExactlyOnceJdbcBatches(target, "results")
+    handler = ExactlyOnceJdbcBatches(target, "results", "stream-a")
     handler(batch, 0)
     handler(batch, 0)
     handler(batch, 1)
     read = jdbc.scan_published(spark, "results", target, schema=CLEAN_RESULTS_SCHEMA)
     assert read.count() == 100
+    # A second stream into the same table numbers its batches from 0 as well.
+    ExactlyOnceJdbcBatches(target, "results", "stream-b")(batch, 0)
+    assert read.count() == 150
 
 
 def test_published_stream_equals_batch_cleaning(spark, scratch, tiny_dir):
