@@ -22,7 +22,12 @@ from podium.sources.jdbc import (
     row_counts,
     scan_published,
 )
-from podium.sources.parquet import RawTables, materialize_clean_tables, shared_work_dir
+from podium.sources.parquet import (
+    RawTables,
+    materialize,
+    materialize_clean_tables,
+    shared_work_dir,
+)
 
 
 def publish_results(spark: SparkSession, source_dir: str, target: JdbcTarget,
@@ -123,6 +128,24 @@ def report_suite(results: DataFrame, bios: DataFrame) -> DataFrame:
     return out
 
 
+def report_suite_from_database(spark: SparkSession, target: JdbcTarget,
+                               results_table: str = "results", bios_table: str = "bios",
+                               num_partitions: int = 8, work_dir: str | None = None
+                               ) -> DataFrame:
+    """The seven reports over the published tables, reading the database once.
+
+    Each report would otherwise scan the database tables again.  The columns
+    the reports use are read once, in parallel slices, into ``work_dir`` (by
+    default a new folder under the session's shared checkpoint folder), and
+    the reports read them from there.
+    """
+    folder = work_dir or shared_work_dir(spark, "published-reports")
+    results, bios = read_published(spark, target, results_table, bios_table, num_partitions)
+    results = materialize(results.select(*REPORT_RESULTS_INPUTS), f"{folder}/results")
+    bios = materialize(bios.select(*REPORT_BIOS_INPUTS), f"{folder}/bios")
+    return report_suite(results, bios)
+
+
 def run_report_suite_from_raw(spark: SparkSession, source_dir: str,
                               work_dir: str | None = None) -> DataFrame:
     """The report suite over the raw folder, without a database.

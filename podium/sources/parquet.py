@@ -136,6 +136,16 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/podium-{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return it read back.
+
+    Later uses read the files instead of recomputing ``df`` (or re-reading
+    its source), and their lineage starts at the files.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_clean_tables(spark: SparkSession, source_dir: str, work_dir: str,
                              results_columns: tuple[str, ...] | None = None,
                              bios_columns: tuple[str, ...] | None = None
@@ -150,7 +160,4 @@ def materialize_clean_tables(spark: SparkSession, source_dir: str, work_dir: str
     tables = RawTables(spark, source_dir)
     results = tables.results.select(*(results_columns or tables.results.columns))
     bios = tables.bios.select(*(bios_columns or tables.bios.columns))
-    results.write.parquet(f"{work_dir}/results")
-    bios.write.parquet(f"{work_dir}/bios")
-    return (spark.read.schema(results.schema).parquet(f"{work_dir}/results"),
-            spark.read.schema(bios.schema).parquet(f"{work_dir}/bios"))
+    return materialize(results, f"{work_dir}/results"), materialize(bios, f"{work_dir}/bios")

@@ -132,8 +132,9 @@ def test_reports_read_from_the_database_match_reports_from_raw(spark, tiny_dir):
     target = derby()
     pipeline.etl_publish(spark, tiny_dir, target)
     results, bios = pipeline.read_published(spark, target)
-    assert multiset(pipeline.report_suite(results, bios)) == \
-        multiset(pipeline.run_report_suite_from_raw(spark, tiny_dir))
+    from_raw = multiset(pipeline.run_report_suite_from_raw(spark, tiny_dir))
+    assert multiset(pipeline.report_suite(results, bios)) == from_raw
+    assert multiset(pipeline.report_suite_from_database(spark, target)) == from_raw
 
 
 def test_a_failed_overwrite_leaves_the_old_table_whole(spark):
