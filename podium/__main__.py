@@ -19,22 +19,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.operators import cleaning
 from podium.plans import analytics, audits, pipeline, reports, tables
+from podium.sources import parquet
 from podium.sources.jdbc import JdbcTarget
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+PLAN_MODULES = (tables, reports, audits, analytics, pipeline)
+
+
 def jobs() -> dict[str, Job]:
     """Every ``run_*`` job of the plans modules, by name."""
     found: dict[str, Job] = {}
-    for module in (tables, reports, audits, analytics, pipeline):
+    for module in PLAN_MODULES:
         for attr in dir(module):
             if attr.startswith("run_"):
                 found[attr.removeprefix("run_")] = getattr(module, attr)
     return found
 
 
+def describe(name: str) -> str:
+    """First docstring line of a job, or of the table function of the same name."""
+    for attr in (f"run_{name}", name):
+        for module in (*PLAN_MODULES, cleaning, parquet):
+            func = getattr(module, attr, None)
+            if callable(func) and func.__doc__:
+                return func.__doc__.strip().splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="podium", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -55,7 +70,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(jobs())))
+        names = sorted(jobs())
+        width = max(len(n) for n in names)
+        print("\n".join(f"{n:<{width}}  {describe(n)}" for n in names))
         return 0
     spark = SparkSession.builder.appName(f"podium {args.command}").getOrCreate()
     if args.command == "run":

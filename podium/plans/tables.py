@@ -90,6 +90,7 @@ def column_name_map(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
 
 
 def run_normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw column of both tables with its clean name (lower case, spaces to _)."""
     t = RawTables(spark, source_dir)
     return column_name_map(spark, {RESULTS_TABLE: t.raw_results, BIOS_TABLE: t.raw_bios})
 

@@ -22,3 +22,9 @@ def test_run_writes_the_rows(spark, scratch, tiny_dir):
     assert written.columns == ["pos", "place", "tied", "rows"]
     assert written.agg({"rows": "sum"}).first()[0] == \
         spark.read.parquet(f"{tiny_dir}/event_results.parquet").count()
+
+
+def test_every_job_has_a_description():
+    from podium.__main__ import describe
+
+    assert all(describe(name) for name in jobs())
