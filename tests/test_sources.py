@@ -68,6 +68,7 @@ def test_jdbc_write_fails_on_existing_table_unless_a_mode_is_given(spark, tiny_d
 
 def test_sliced_read_returns_rows_outside_bounds_and_nulls_once(spark):
     target = derby()
+    # Made-up rows: ids below, inside and above the slice bounds, and NULL ids.
     rows = [(i, f"name {i}") for i in range(-5, 40)] + [(None, "no id")] * 3
     df = spark.createDataFrame(rows, "athlete_id bigint, name string")
     jdbc.jdbc_write(df, "people", target)
@@ -139,6 +140,7 @@ def test_reports_read_from_the_database_match_reports_from_raw(spark, tiny_dir):
 
 def test_a_failed_overwrite_leaves_the_old_table_whole(spark):
     target = derby()
+    # Made-up key-value rows.
     old = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k bigint, v string")
     assert jdbc.jdbc_write(old, "kv", target) == 20
     # Rows whose columns the table does not have cannot be moved in: the
