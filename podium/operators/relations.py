@@ -64,13 +64,37 @@ def participating_athletes(results: DataFrame) -> DataFrame:
     return filter_non_youth(results).select("athlete_id").distinct()
 
 
-def join_results_bios(results: DataFrame, bios: DataFrame) -> DataFrame:
+def salted_equi_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                     buckets: int | None, how: str = "inner") -> DataFrame:
+    """Equi-join that can spread one hot key over ``buckets`` tasks.
+
+    Without ``buckets`` this is a plain join, and AQE splits skewed partitions
+    at run time.  With it, each row of ``big`` gets a salt from a hash of the
+    row itself (so a re-run task computes the same salt), each row of
+    ``small`` is repeated once per salt value, and the join matches on key and
+    salt: a key holding a third of ``big`` is then spread over ``buckets``
+    tasks, at the price of shuffling ``small`` ``buckets`` times.
+    """
+    if not buckets or buckets <= 1:
+        return big.join(small, big[big_key] == small[small_key], how)
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
+    salted_small = small.withColumn("_salt_r", F.explode(F.sequence(F.lit(0),
+                                                                       F.lit(buckets - 1))))
+    cond = (salted_big[big_key] == salted_small[small_key]) & \
+        (salted_big["_salt"] == salted_small["_salt_r"])
+    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_r")
+
+
+def join_results_bios(results: DataFrame, bios: DataFrame,
+                      salt_buckets: int | None = None) -> DataFrame:
     """Each result row with each biography of its athlete (inner join on athlete_id).
 
     The bios ``NOC`` (a country name) is renamed ``bio_noc`` so that it cannot
     be confused with the results ``noc`` code.  Join strategy is left to the
     planner and AQE: both sides grow with the data, so nothing is forced into
-    a broadcast, and AQE splits a skewed athlete partition at run time.
+    a broadcast, and AQE splits a skewed athlete partition at run time;
+    ``salt_buckets`` spreads hot athletes explicitly (see
+    :func:`salted_equi_join`).
     """
     bio_cols = [c for c in CLEAN_BIOS_COLUMNS if c not in ("athlete_id", "NOC")]
     right = bios.select(
@@ -78,15 +102,17 @@ def join_results_bios(results: DataFrame, bios: DataFrame) -> DataFrame:
         *bio_cols,
         F.col("NOC").alias("bio_noc"),
     )
-    joined = results.join(right, results["athlete_id"] == right["_bio_athlete_id"], "inner")
-    return joined.select(*[results[c] for c in CLEAN_RESULTS_COLUMNS], *bio_cols, "bio_noc")
+    joined = salted_equi_join(results, right, "athlete_id", "_bio_athlete_id", salt_buckets)
+    return joined.select(*CLEAN_RESULTS_COLUMNS, *bio_cols, "bio_noc")
 
 
-def join_bios_participations(bios: DataFrame, results: DataFrame) -> DataFrame:
+def join_bios_participations(bios: DataFrame, results: DataFrame,
+                             salt_buckets: int | None = None) -> DataFrame:
     """Each biography repeated once per participation of its athlete.
 
     Output: the ten bios columns, then year, type, discipline, noc (the results
-    committee code) and event of the participation.
+    committee code) and event of the participation.  ``salt_buckets`` spreads
+    athletes with very many participations (see :func:`salted_equi_join`).
     """
     parts = participations(results).select(
         F.col("athlete_id").alias("_part_athlete_id"),
@@ -94,7 +120,7 @@ def join_bios_participations(bios: DataFrame, results: DataFrame) -> DataFrame:
         F.col("noc").alias("_part_noc"),
         "event",
     )
-    joined = bios.join(parts, bios["athlete_id"] == parts["_part_athlete_id"], "inner")
+    joined = salted_equi_join(parts, bios, "_part_athlete_id", "athlete_id", salt_buckets)
     return joined.select(
         *[bios[c] for c in CLEAN_BIOS_COLUMNS],
         parts["year"], parts["type"], parts["discipline"],

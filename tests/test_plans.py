@@ -90,3 +90,37 @@ def test_publishing_order_is_newest_year_first_with_unknown_years_last(spark, od
     known = [y for y in years if y is not None]
     assert known == sorted(known, reverse=True)
     assert years == known + [None] * (len(years) - len(known))
+
+
+def test_salted_joins_give_the_same_rows(spark, tiny_dir):
+    from collections import Counter
+
+    from podium.operators.relations import join_bios_participations, join_results_bios
+    from podium.sources.parquet import RawTables
+
+    t = RawTables(spark, tiny_dir)
+    for join, args in ((join_results_bios, (t.results, t.bios)),
+                       (join_bios_participations, (t.bios, t.results))):
+        plain = Counter(tuple(r) for r in join(*args).collect())
+        salted = join(*args, salt_buckets=7)
+        assert "_salt" not in " ".join(salted.columns)
+        assert Counter(tuple(r) for r in salted.collect()) == plain
+
+
+def test_salting_spreads_one_hot_athlete(spark):
+    from podium.operators.relations import salted_equi_join
+
+    # Made-up rows: one athlete holds every line.
+    big = spark.range(4000).select(F.lit(7).alias("athlete_id"), F.col("id").alias("line"))
+    small = spark.createDataFrame([(7, "x")], "athlete_id bigint, name string") \
+        .withColumnRenamed("athlete_id", "aid")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_equi_join(big, small, "athlete_id", "aid", 8)
+        sizes = joined.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == 4000
+    assert max(sizes) < 4000 / 2
