@@ -162,3 +162,21 @@ def test_staging_tables_are_dropped_after_the_move(spark):
     tables = jdbc.read_query(
         spark, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", target).collect()
     assert [r[0] for r in tables] == ["ONCE"]
+
+
+def test_work_folders_come_from_the_session(spark):
+    from podium.sources.parquet import shared_work_dir
+
+    base = spark.conf.get("spark.checkpoint.dir")
+    first, second = shared_work_dir(spark, "x"), shared_work_dir(spark, "x")
+    assert first.startswith(base.rstrip("/") + "/") and first != second
+
+
+def test_materialize_reads_back_the_same_rows(spark, scratch):
+    from podium.sources.parquet import materialize
+
+    # Made-up rows, NULLs included.
+    df = spark.createDataFrame([(1, "a"), (None, None), (1, "a")], "k bigint, v string")
+    back = materialize(df, os.path.join(scratch, f"m-{uuid.uuid4().hex}"))
+    assert back.schema == df.schema
+    assert multiset(back) == multiset(df)
