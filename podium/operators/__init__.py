@@ -17,6 +17,7 @@ from podium.operators.relations import (
     medal_awards,
     participating_athletes,
     participations,
+    salted_equi_join,
 )
 
 __all__ = [
@@ -33,6 +34,7 @@ __all__ = [
     "participating_athletes",
     "participations",
     "rank_within",
+    "salted_equi_join",
     "sort_results_by_year",
     "top_k",
 ]
