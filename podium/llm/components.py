@@ -1,0 +1,53 @@
+"""Connected components: of a distributed edge table, and of small graphs inside a task."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from podium.llm.corpus import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest id that each node reaches: (id, component), for the nodes of ``edges``.
+
+    ``edges`` has two columns of integer ids; direction, repeats, loops and nulls don't matter.
+    Every step first links each node's larger neighbours to its smallest one, then its smaller
+    ones (alternating stars), which keeps the number of edges below the input's and ends after
+    a number of steps that grows with the logarithm of the longest path.
+    """
+    one, two = (F.col(c) for c in edges.columns)
+    pairs = edges.select(F.greatest(one, two).alias("a"), F.least(one, two).alias("b")).where(
+        one.isNotNull() & two.isNotNull() & (one != two)).distinct()
+    pairs, before = stored(pairs, "edges"), None
+    while True:
+        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            return pairs.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                pairs.select("b", "b").distinct())
+        before = state
+        around = pairs.union(pairs.select("b", "a"))
+        smallest = around.groupBy("a").agg(F.min("b").alias("m")).select(
+            "a", F.least("a", "m").alias("m"))
+        large = around.where("b > a").join(smallest, "a").select(
+            F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(smallest, "a").where("b > m").select(
+            F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = stored(small.union(smallest).distinct(), "edges")
+
+
+def local_components(size: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The smallest number that each of ``size`` nodes reaches over the given links."""
+    root = np.arange(size)
+    while True:
+        low = np.minimum(root[one], root[two])
+        new = root.copy()
+        np.minimum.at(new, root[one], low)
+        np.minimum.at(new, root[two], low)
+        while not np.array_equal(new, new[new]):
+            new = new[new]
+        if np.array_equal(new, root):
+            return root
+        root = new
