@@ -259,7 +259,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = banded.join(shared.where("first < last"), "band").select("node", "first")
     clusters = stored(connected_components(candidates).select(
         F.col("id").alias("node"), F.col("component").alias("cluster")), "clusters")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(clusters, "node")
+    # The candidates grow with the corpus, so the texts are joined the same way at every size.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(
+        clusters.hint("merge"), "node")
     sets = stored(texts.select("cluster", "node", "text").mapInArrow(
         _full_sets, "cluster long, node long, shingles binary, size long").where("size > 0"),
         "shingles")
