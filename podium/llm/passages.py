@@ -174,6 +174,7 @@ def _document_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The parts of documents whose marks are shared: with their words, or as single windows."""
+    names = ["doc_id", "content", "mark", "start", "end", "words", "low", "high"]
     for batch in batches:
         for block in blocks(batch, "text"):
             words = split_words(block["text"])
@@ -196,22 +197,29 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [block["doc_id"].take(pa.array(text)), block["content"].take(pa.array(text)),
                  pa.array([r[1] for r in rest], pa.int64()),
-                 pa.array([r[3] for r in rest], pa.int64()),
+                 pa.array([r[3] for r in rest], pa.int64()), none,
                  pa.array([words.hashes[r[4]:r[5]].tobytes() for r in rest], pa.binary()),
-                 none, none], ["doc_id", "content", "mark", "start", "words", "low", "high"])
+                 none, none], names)
             if common:
                 sizes = np.array([r[5] - r[4] - WINDOW_WORDS + 1 for r in common])
                 begin = np.array([r[4] for r in common])
                 at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
                 text = np.repeat([r[0] for r in common], sizes)
                 chosen = np.searchsorted(full, at)
-                hashes = [pa.array(words.windows(WINDOW_WORDS, seed)[1][chosen].view(np.int64))
-                          for seed in (0, 1)]
+                low, high = (words.windows(WINDOW_WORDS, seed)[1][chosen] for seed in (0, 1))
+                # A word repeated over and over gives equal windows in a row: one range of them.
+                new = np.append(True, (np.diff(at) != 1) | (text[1:] != text[:-1])
+                                | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
+                first = np.flatnonzero(new)
+                last = np.append(first[1:], len(at)) - 1
+                text = text[first]
+                none = pa.nulls(len(first), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [block["doc_id"].take(pa.array(text)), block["content"].take(pa.array(text)),
-                     pa.nulls(len(at), pa.int64()), pa.array(at - words.first[text]),
-                     pa.nulls(len(at), pa.binary()), *hashes],
-                    ["doc_id", "content", "mark", "start", "words", "low", "high"])
+                     none, pa.array(at[first] - words.first[text]),
+                     pa.array(at[last] - words.first[text] + WINDOW_WORDS),
+                     pa.nulls(len(first), pa.binary()), pa.array(low[first].view(np.int64)),
+                     pa.array(high[first].view(np.int64))], names)
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,8 +278,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         F.collect_set(F.struct("mark", "common")).alias("marks"))
     pieces = stored(texts.join(wanted, ["doc_id", "content"])
                     .select("doc_id", "content", "text", "marks").mapInArrow(
-        _pieces, "doc_id long, content long, mark long, start long, words binary, low long, "
-        "high long"), "pieces")
+        _pieces, "doc_id long, content long, mark long, start long, end long, words binary, "
+        "low long, high long"), "pieces")
 
     indexed = pieces.where("words is not null")
     size = indexed.agg(F.sum(F.length("words") / 8)).first()[0] or 0
@@ -281,8 +289,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     common = pieces.where("words is null")
     earliest = common.groupBy("low", "high").agg(F.min("doc_id").alias("earliest"))
     hashed = common.join(earliest, ["low", "high"]).where("earliest < doc_id").select(
-        "doc_id", "content", F.col("start").alias("first"),
-        (F.col("start") + WINDOW_WORDS).alias("end"))
+        "doc_id", "content", F.col("start").alias("first"), "end")
     ranges = found.union(hashed).groupBy("doc_id", "content").agg(
         F.collect_set(F.struct("first", "end")).alias("ranges"), F.lit(False).alias("is_copy"))
     changes = ranges.unionByName(copies.withColumn("ranges", F.lit(None).cast(

@@ -28,7 +28,7 @@ WINDOW_WORDS, STRIDE_WORDS = 16, 8
 SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 4000
 
 WORD_BUCKETS, CHAR_BUCKETS, INPUTS, STATES = 1 << 14, 1 << 13, 12, 8
-EPOCHS, BATCH_TEXTS, LEARNING_RATE = 3, 64, 0.01
+STEPS, BATCH_TEXTS, LEARNING_RATE = 150, 64, 0.01
 
 Weights = dict[str, np.ndarray]
 
@@ -160,26 +160,25 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 17) -> Weights:
     weights, rng = new_weights(seed), np.random.default_rng(seed)
     means = {name: np.zeros_like(w) for name, w in weights.items()}
     squares = {name: np.zeros_like(w) for name, w in weights.items()}
-    step = 0
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(texts))
-        for start in range(0, len(texts), BATCH_TEXTS):
-            chosen = order[start:start + BATCH_TEXTS]
-            windows = Windows(split_words(pa.array([texts[n] for n in chosen], pa.string()),
-                                          PLAIN_WORDS, lower=True))
-            if not len(windows.text):
-                continue
-            trace: dict = {}
-            log_odds = forward(weights, windows, trace)
-            score = np.clip(text_scores(log_odds, windows.text, len(chosen)), 1e-6, 1)
-            slope = np.where(toxic[chosen], -(1 - score) / score, 1)[windows.text]
-            slope = (slope * _gates(log_odds) / len(chosen)).astype(np.float32)
-            step += 1
-            for name, grad in backward(weights, windows, trace, slope).items():
-                means[name] += 0.1 * (grad - means[name])
-                squares[name] += 0.01 * (grad ** 2 - squares[name])
-                weights[name] -= (LEARNING_RATE * (means[name] / (1 - 0.9 ** step))
-                                  / (np.sqrt(squares[name] / (1 - 0.99 ** step)) + 1e-6))
+    order = np.zeros(0, np.int64)
+    for step in range(1, STEPS + 1 if len(texts) else 1):
+        if not len(order):
+            order = rng.permutation(len(texts))
+        chosen, order = order[:BATCH_TEXTS], order[BATCH_TEXTS:]
+        windows = Windows(split_words(pa.array([texts[n] for n in chosen], pa.string()),
+                                      PLAIN_WORDS, lower=True))
+        if not len(windows.text):
+            continue
+        trace: dict = {}
+        log_odds = forward(weights, windows, trace)
+        score = np.clip(text_scores(log_odds, windows.text, len(chosen)), 1e-6, 1)
+        slope = np.where(toxic[chosen], -(1 - score) / score, 1)[windows.text]
+        slope = (slope * _gates(log_odds) / len(chosen)).astype(np.float32)
+        for name, grad in backward(weights, windows, trace, slope).items():
+            means[name] += 0.1 * (grad - means[name])
+            squares[name] += 0.01 * (grad ** 2 - squares[name])
+            weights[name] -= (LEARNING_RATE * (means[name] / (1 - 0.9 ** step))
+                              / (np.sqrt(squares[name] / (1 - 0.99 ** step)) + 1e-6))
     return weights
 
 
