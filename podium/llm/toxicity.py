@@ -187,12 +187,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> Weights:
 
     Takes up to 1,500 texts of each label, chosen by a hash of their ids, of up to 4,000 characters.
     """
-    known = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text").join(
+    known = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id").join(
         labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    rows = [row for toxic in (0, 1)
-            for row in known.where(F.col("toxic") == toxic)
-            .orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS).select("text", "toxic")
-            .collect()]
+    by_hash = [known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id")
+               .limit(SAMPLE_TEXTS) for toxic in (0, 1)]
+    # The sample's size is fixed, so its ids can go to every task and no other text moves.
+    sample = by_hash[0].union(by_hash[1]).distinct()
+    rows = (docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
+            .join(F.broadcast(sample), "doc_id").collect())
+    rows.sort(key=lambda row: (row["doc_id"], row["text"]))
     return train([row["text"] for row in rows], np.array([row["toxic"] == 1 for row in rows]))
 
 

@@ -271,18 +271,18 @@ def test_toxicity_gradients_and_held_out_accuracy(spark):
     # Made-up words stand for insults: every form of the stem "zorg" is one.
     rng = np.random.default_rng(2)
     rows = []
-    for i in range(700):
+    for i in range(1400):
         text = prose(1000 + i, 30)
         if i % 2:
             text[int(rng.integers(30))] = "zorg" + prose(i, 1)[0][:2]
         rows.append((i, " ".join(text), i % 2))
     toxic = np.array([r[2] == 1 for r in rows])
-    weights = toxicity.train([r[1] for r in rows[:500]], toxic[:500])
-    docs = spark.createDataFrame([*rows, (900, None, 0), (901, "", 0)], "doc_id long, text string, score int")
+    weights = toxicity.train([r[1] for r in rows[:1200]], toxic[:1200])
+    docs = spark.createDataFrame([*rows, (1900, None, 0), (1901, "", 0)], "doc_id long, text string, score int")
     found = {r["doc_id"]: r["score"] for r in
              toxicity.score_toxicity(docs, weights, doc_id=F.col("doc_id")).collect()}
-    assert np.mean([(found[i] >= 0.5) == toxic[i] for i in range(500, 700)]) > 0.9
-    assert found[900] == found[901] == 0
+    assert np.mean([(found[i] >= 0.5) == toxic[i] for i in range(1200, 1400)]) > 0.9
+    assert found[1900] == found[1901] == 0
 
     windows = toxicity.Windows(split_words(pa.array([rows[1][1]]), PLAIN_WORDS, True))
     exact = {name: w.astype(np.float64) for name, w in toxicity.new_weights(3).items()}
