@@ -30,9 +30,14 @@ def display_name(used_name: Column) -> Column:
     return F.translate(used_name, NAME_SEPARATOR, " ")
 
 
+# Only such text is a number; a plain cast also takes "180d", "NaN", "Infinity" and "0x1p3".
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+
+
 def _measurement(measurements: Column, index: int, unit: str) -> Column:
     part = F.get(F.split(measurements, "/"), index)
-    return F.replace(part, F.lit(unit), F.lit("")).try_cast("double")
+    number = F.replace(part, F.lit(unit), F.lit(""))
+    return F.when(number.rlike(DECIMAL_PATTERN), number.try_cast("double"))
 
 
 def height_cm(measurements: Column) -> Column:

@@ -75,6 +75,8 @@ def salted_equi_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     salt: a key holding a third of ``big`` is then spread over ``buckets``
     tasks, at the price of shuffling ``small`` ``buckets`` times.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat unmatched rows of the salted side")
     if not buckets or buckets <= 1:
         return big.join(small, big[big_key] == small[small_key], how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
@@ -110,8 +112,8 @@ def join_bios_participations(bios: DataFrame, results: DataFrame,
                              salt_buckets: int | None = None) -> DataFrame:
     """Each biography repeated once per participation of its athlete.
 
-    Output: the ten bios columns, then year, type, discipline, noc (the results
-    committee code) and event of the participation.  ``salt_buckets`` spreads
+    Output: the ten bios columns, then year, type, discipline, part_noc (the
+    results' committee code) and event of the participation.  ``salt_buckets`` spreads
     athletes with very many participations (see :func:`salted_equi_join`).
     """
     parts = participations(results).select(
@@ -124,7 +126,7 @@ def join_bios_participations(bios: DataFrame, results: DataFrame,
     return joined.select(
         *[bios[c] for c in CLEAN_BIOS_COLUMNS],
         parts["year"], parts["type"], parts["discipline"],
-        parts["_part_noc"].alias("noc"),
+        parts["_part_noc"].alias("part_noc"),
         parts["event"],
     )
 

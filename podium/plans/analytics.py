@@ -216,6 +216,36 @@ def medal_table_by_region(results: DataFrame, committees: DataFrame) -> DataFram
                          F.col("bronze").desc(), F.col("region").asc_nulls_last())
 
 
+def medal_table_by_region_and_games(results: DataFrame, committees: DataFrame) -> DataFrame:
+    """Gold, silver, bronze and total awards per edition and country name.
+
+    Awards are counted per edition, code and medal text before the committee list is joined;
+    codes that the list lacks count under NULL.
+    """
+    medal = F.col("medal")
+    per_code = medal_awards(results).groupBy("year", "type", "noc").agg(
+        *[F.count(F.when(medal == text, 1)).alias(f"_{text}")
+          for text in ("Gold", "Silver", "Bronze")], F.count(medal).alias("_all"))
+    names = committees.select(F.col("NOC").alias("_code"), "region")
+    return (per_code.join(names, per_code["noc"] == names["_code"], "left")
+            .groupBy("year", "type", "region")
+            .agg(F.sum("_Gold").alias("gold"), F.sum("_Silver").alias("silver"),
+                 F.sum("_Bronze").alias("bronze"), F.sum("_all").alias("total")))
+
+
+def born_abroad_by_committee(bios: DataFrame, committees: DataFrame) -> DataFrame:
+    """Athletes whose birth country is not their biography's committee name, per such name.
+
+    The birthplace's code is turned into a country name through the committee list; codes it
+    lacks count nowhere.  A committee name of two countries differs from each of them.
+    """
+    places = committees.where("region is not null").select(F.col("NOC").alias("_code"), "region")
+    return (bios.select("athlete_id", "NOC", "born_country")
+            .join(places, F.col("born_country") == F.col("_code"))
+            .where(F.col("region") != F.col("NOC"))
+            .groupBy("NOC").agg(F.countDistinct("athlete_id").alias("athlete_count")))
+
+
 def participation_by_sex_and_year(results: DataFrame, raw_bios: DataFrame) -> DataFrame:
     """Distinct participating athletes per (Sex of the biography, year); seasons merged.
 
@@ -330,6 +360,16 @@ def run_medal_table_by_region(spark: SparkSession, source_dir: str) -> DataFrame
     return medal_table_by_region(t.results, t.committees)
 
 
+def run_medal_table_by_region_and_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = RawTables(spark, source_dir)
+    return medal_table_by_region_and_games(t.results, t.committees)
+
+
+def run_born_abroad_by_committee(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = RawTables(spark, source_dir)
+    return born_abroad_by_committee(t.bios, t.committees)
+
+
 def run_participation_by_sex_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
     t = RawTables(spark, source_dir)
     return participation_by_sex_and_year(t.results, t.raw_bios)
@@ -407,6 +447,16 @@ MEDAL_TABLE_BY_REGION_SQL = sql_over_clean_tables(
     " FROM awards a LEFT JOIN noc_regions c ON a.noc = c.NOC GROUP BY c.region"
     " ORDER BY gold DESC, silver DESC, bronze DESC, c.region ASC NULLS LAST")
 
+MEDAL_TABLE_BY_REGION_AND_GAMES_SQL = sql_over_clean_tables(
+    "SELECT a.year, a.type, c.region, count(*) FILTER (WHERE a.medal = 'Gold') AS gold,"
+    " count(*) FILTER (WHERE a.medal = 'Silver') AS silver,"
+    " count(*) FILTER (WHERE a.medal = 'Bronze') AS bronze, count(a.medal) AS total"
+    " FROM awards a LEFT JOIN noc_regions c ON a.noc = c.NOC GROUP BY a.year, a.type, c.region")
+
+BORN_ABROAD_BY_COMMITTEE_SQL = sql_over_clean_tables(
+    "SELECT b.NOC, count(DISTINCT b.athlete_id) AS athlete_count FROM bios b"
+    " JOIN noc_regions c ON b.born_country = c.NOC WHERE c.region <> b.NOC GROUP BY b.NOC")
+
 PARTICIPATION_BY_SEX_AND_YEAR_SQL = sql_over_clean_tables(
     "SELECT b.Sex AS sex, r.year, count(DISTINCT r.athlete_id) AS athlete_count"
     " FROM non_youth r JOIN athlete_bios b ON r.athlete_id = b.athlete_id"

@@ -186,40 +186,44 @@ def validation_summary(raw_results: DataFrame, raw_bios: DataFrame,
                        committees: DataFrame) -> DataFrame:
     """One row per data-quality check: check, violations, checked_rows.
 
-    Every check is one aggregation that yields its violations and the rows it
-    checked together; the orphan and unknown-code checks count lines per
-    athlete or code first, so their joins see one row per key.
+    Lines are counted once as whole rows, once per athlete and once per committee code, and
+    biographies once per athlete.  Each grouping yields all checks that it can
+    answer, so no check needs a scan of its own.
     """
-    c, missing = F.col("c"), F.col("_known").isNull()
-
-    def summary(name: str, df: DataFrame, violations, checked) -> DataFrame:
-        row = df.agg(F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"),
-                     F.coalesce(checked, F.lit(0)).cast("bigint").alias("checked_rows"))
-        return row.select(F.lit(name).alias("check"), "violations", "checked_rows")
-
-    copies = raw_results.groupBy(*raw_results.columns).agg(F.count(F.lit(1)).alias("c"))
-    repeats = raw_bios.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("c"))
-    per_athlete = raw_results.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("c"))
-    per_code = raw_results.groupBy("NOC").agg(F.count(F.lit(1)).alias("c"))
+    one = F.count(F.lit(1))
     games, pos = F.col("Games"), F.col("Pos")
+
+    def summary(df: DataFrame, **checks) -> DataFrame:
+        rows = [F.struct(F.lit(name).alias("check"),
+                         *[F.coalesce(value, F.lit(0)).cast("bigint").alias(label)
+                           for value, label in zip(pair, ("violations", "checked_rows"),
+                                                   strict=True)])
+                for name, pair in checks.items()]
+        return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    copies = raw_results.groupBy(*raw_results.columns).agg(one.alias("c"))
+    lines = raw_results.groupBy("athlete_id").agg(one.alias("lines"))
+    bios = raw_bios.groupBy(F.col("athlete_id").alias("_bio_id")).agg(one.alias("bios"))
+    athletes = lines.join(bios, F.col("athlete_id") == F.col("_bio_id"), "full")
+    codes = raw_results.groupBy("NOC").agg(
+        one.alias("c"),
+        F.count(F.when(games.isNotNull() & result_fn.games_year(games).isNull(), 1)).alias("games"),
+        F.count(F.when(pos.isNotNull() & result_fn.place(pos).isNull(), 1)).alias("positions"))
+    known = committees.select(F.col("NOC").alias("_code")).distinct()
+    codes = codes.join(known, F.col("NOC") == F.col("_code"), "left")
+    c = F.col("c")
     return (
-        summary("duplicate_result_rows", copies, F.sum(c - 1), F.sum(c))
-        .unionByName(summary("repeated_bio_ids", repeats, F.sum(c - 1), F.sum(c)))
-        .unionByName(summary(
-            "results_without_bio",
-            _rows_matched(per_athlete, "athlete_id", raw_bios, "athlete_id"),
-            F.sum(F.when(missing, c)), F.sum(c)))
-        .unionByName(summary(
-            "unknown_committee_codes", _rows_matched(per_code, "NOC", committees, "NOC"),
-            F.sum(F.when(missing, c)), F.sum(c)))
+        summary(copies, duplicate_result_rows=(F.sum(c - 1), F.sum(c)))
         .unionByName(summary(
-            "unparsed_games", raw_results,
-            F.count(F.when(games.isNotNull() & result_fn.games_year(games).isNull(), 1)),
-            F.count(F.lit(1))))
+            athletes,
+            repeated_bio_ids=(F.sum(F.col("bios") - 1), F.sum("bios")),
+            results_without_bio=(F.sum(F.when(F.col("bios").isNull(), F.col("lines"))),
+                                 F.sum("lines"))))
         .unionByName(summary(
-            "unparsed_positions", raw_results,
-            F.count(F.when(pos.isNotNull() & result_fn.place(pos).isNull(), 1)),
-            F.count(F.lit(1))))
+            codes,
+            unknown_committee_codes=(F.sum(F.when(F.col("_code").isNull(), c)), F.sum(c)),
+            unparsed_games=(F.sum("games"), F.sum(c)),
+            unparsed_positions=(F.sum("positions"), F.sum(c))))
     )
 
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from podium.operators.cleaning import sort_results_by_year
 from podium.plans import reports
-from podium.schemas import CLEAN_BIOS_SCHEMA, CLEAN_RESULTS_SCHEMA
+from podium.schemas import (
+    CLEAN_BIOS_SCHEMA,
+    CLEAN_RESULTS_SCHEMA,
+    RAW_BIOS_COLUMNS,
+    RAW_RESULTS_COLUMNS,
+    require_columns,
+)
 from podium.sources.jdbc import (
     JdbcTarget,
     TableExistsError,
@@ -23,6 +29,8 @@ from podium.sources.jdbc import (
     scan_published,
 )
 from podium.sources.parquet import (
+    BIOS_TABLE,
+    RESULTS_TABLE,
     RawTables,
     materialize,
     materialize_clean_tables,
@@ -35,7 +43,8 @@ def publish_results(spark: SparkSession, source_dir: str, target: JdbcTarget,
                     num_partitions: int | None = None) -> None:
     """Clean the raw results and publish them newest year first."""
     results = sort_results_by_year(RawTables(spark, source_dir).results)
-    publish_table(results, table, target, mode, num_partitions=num_partitions)
+    publish_table(results, table, target, mode, num_partitions=num_partitions,
+                  newest_first="year")
 
 
 def publish_bios(spark: SparkSession, source_dir: str, target: JdbcTarget,
@@ -53,8 +62,12 @@ def etl_publish(spark: SparkSession, source_dir: str, target: JdbcTarget,
 
     With no ``mode`` an existing table is left untouched and reported as a
     failure once both writes have been attempted; ``overwrite`` replaces each
-    table whole, which is how a stopped run is restarted.
+    table whole, which is how a stopped run is restarted.  Missing raw columns fail the job
+    before anything is written.
     """
+    tables = RawTables(spark, source_dir)
+    require_columns(tables.raw_results, RAW_RESULTS_COLUMNS, RESULTS_TABLE)
+    require_columns(tables.raw_bios, RAW_BIOS_COLUMNS, BIOS_TABLE)
     failures = []
     for publish, table in ((publish_results, results_table), (publish_bios, bios_table)):
         try:
@@ -103,7 +116,7 @@ def report_suite(results: DataFrame, bios: DataFrame) -> DataFrame:
     """All seven reports as one frame of tagged rows.
 
     Plans that the reports share (the award set feeds two of them, the
-    participations three) are identical sub-plans, so Spark reuses their
+    participations one) are identical sub-plans, so Spark reuses their
     exchanges instead of recomputing them.
     """
     parts = [

@@ -163,7 +163,7 @@ JOIN_RESULTS_BIOS_SQL = sql_over_clean_tables(
     " b.height_cm, b.weight_kg, b.died_date, b.NOC AS bio_noc"
     " FROM results r JOIN bios b ON r.athlete_id = b.athlete_id")
 JOIN_BIOS_PARTICIPATIONS_SQL = sql_over_clean_tables(
-    "SELECT b.*, p.year, p.type, p.discipline, p.noc AS noc, p.event"
+    "SELECT b.*, p.year, p.type, p.discipline, p.noc AS part_noc, p.event"
     " FROM bios b JOIN parts p ON b.athlete_id = p.athlete_id")
 
 SCAN_RESULTS_SQL = "SELECT * FROM event_results"

@@ -93,6 +93,12 @@ def check_mode(mode: str | None) -> str:
     return chosen
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def save_clean_parquet(spark: SparkSession, source_dir: str, results_path: str,
                        bios_path: str, mode: str | None = None) -> DataFrame:
     """Clean both raw tables once and write each to its own Parquet folder.
@@ -104,8 +110,14 @@ def save_clean_parquet(spark: SparkSession, source_dir: str, results_path: str,
     """
     save_mode = check_mode(mode)
     tables = RawTables(spark, source_dir)
-    tables.results.write.mode(save_mode).parquet(results_path)
-    tables.bios.write.mode(save_mode).parquet(bios_path)
+    results, bios = tables.results, tables.bios
+    if save_mode in ("error", "errorifexists"):
+        # Both targets are checked before the first write.
+        for path in (results_path, bios_path):
+            if path_exists(spark, path):
+                raise FileExistsError(f"{path} already exists; pass a mode to replace it")
+    results.write.mode(save_mode).parquet(results_path)
+    bios.write.mode(save_mode).parquet(bios_path)
     written = [("results", results_path), ("bios", bios_path)]
     counts = [
         spark.read.parquet(path).select(F.lit(name).alias("table_name"),

@@ -8,7 +8,7 @@ query), and the aggregation on top keeps the counts.
 
 The output folder is an append-only log: after each batch the counts that
 changed are appended with the batch id (update mode), and
-:func:`read_running_counts` takes the latest count of each key.  Nothing is
+:func:`read_running_counts` takes the largest count of each key.  Nothing is
 ever overwritten, so a reader never sees a half-written table, and a batch
 replayed after a restart appends the same rows again, which the reader
 collapses.
@@ -61,9 +61,12 @@ def _keep_counts(counts: DataFrame, table_path: str, checkpoint_dir: str,
 
 def read_running_counts(spark: SparkSession, table_path: str, key: str,
                         count: str) -> DataFrame:
-    """The current count of every key: the value of its latest batch in the log."""
-    log = spark.read.parquet(table_path)
-    return log.groupBy(key).agg(F.max_by(count, BATCH_COLUMN).alias(count))
+    """The current count of every key: the largest in the log.
+
+    Counts of distinct things only grow, so the largest is the latest, also when the
+    stream started again with a new checkpoint and counts from the beginning.
+    """
+    return spark.read.parquet(table_path).groupBy(key).agg(F.max(count).alias(count))
 
 
 def read_medal_counts(spark: SparkSession, table_path: str) -> DataFrame:
