@@ -274,7 +274,8 @@ def test_toxicity_gradients_and_held_out_accuracy(spark):
     for i in range(1400):
         text = prose(1000 + i, 30)
         if i % 2:
-            text[int(rng.integers(30))] = "zorg" + prose(i, 1)[0][:2]
+            for at in rng.integers(0, 30, 3):
+                text[int(at)] = "zorg" + prose(i, 1)[0][:2]
         rows.append((i, " ".join(text), i % 2))
     toxic = np.array([r[2] == 1 for r in rows])
     weights = toxicity.train([r[1] for r in rows[:1200]], toxic[:1200])
