@@ -77,27 +77,24 @@ def schedule(docs: DataFrame, carry: Sequence[str] | None = None,
     order depends only on the ids and ``seed``, so reruns agree.
     """
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    # Never null, so that the join and the running sums can use the same partitions.
+    queue = F.coalesce(F.concat(F.lit("source "), "source"), F.lit("none"))
     rows = docs.select(
-        F.struct(*(carry or docs.columns)).alias("row"), F.col("source"),
+        F.struct(*(carry or docs.columns)).alias("row"), F.col("source"), queue.alias("queue"),
         word_count("text").alias("size"), place.alias("place"),
         F.shiftrightunsigned(place, 64 - SLICE_BITS).alias("slice"))
-    slices = stored(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")),
-                    "slices")
+    slices = stored(rows.groupBy("queue", "source", "slice").agg(
+        F.sum("size").alias("slice_size")), "slices")
     targets = source_targets(
         slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")),
-        weights, share, max_passes)
-    earlier = (Window.partitionBy("source").orderBy("slice")
+        weights, share, max_passes).withColumn("queue", queue).drop("source")
+    earlier = (Window.partitionBy("queue").orderBy("slice")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (slices.withColumn("offset", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
-               .alias("s")
-               .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-               .select("s.source", "slice", "offset", "source_size", "target"))
-    placed = (rows.alias("r").join(offsets.alias("o"),
-                                   F.col("r.source").eqNullSafe(F.col("o.source"))
-                                   & (F.col("r.slice") == F.col("o.slice")))
-              .select("row", "size", "place", "r.source", "r.slice", "offset", "source_size",
-                      "target"))
-    within = (Window.partitionBy("source", "slice").orderBy("place", "row.doc_id", "size")
+    offsets = (slices.drop("source")
+               .withColumn("offset", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
+               .join(targets, "queue").drop("slice_size"))
+    placed = rows.drop("source").join(offsets, ["queue", "slice"])
+    within = (Window.partitionBy("queue", "slice").orderBy("place", "row.doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, 0))
     served = F.col("offset") + F.sum("size").over(within)
     passes = F.array(*[F.col("served") + F.col("source_size") * n for n in range(max_passes)])
