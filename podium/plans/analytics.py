@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.ranking import rank_within, sort_by_measure
 from podium.operators.relations import (
+    AWARD_KEY,
     filter_measured,
     filter_medalled,
     filter_non_youth,
@@ -278,20 +279,20 @@ def games_overview(results: DataFrame) -> DataFrame:
     events and medal awards, oldest first.
 
     Events are distinct (discipline, event) pairs and awards distinct
-    (discipline, committee, event, medal) keys, NULLs counting as values.  The
-    several distinct counts are one aggregation: Catalyst expands each line
-    once per count and deduplicates on (edition, value) before the shuffle,
-    so a busy edition is spread over all tasks.
+    (discipline, committee, event, medal) keys, NULLs counting as values.
+    Lines are first reduced to those keys, of which there are few, so no line
+    is repeated for the several distinct counts.
     """
-    award = F.when(F.col("medal").isNotNull(),
-                   F.struct("discipline", "noc", "event", "medal"))
-    overview = filter_non_youth(results).groupBy("year", "type").agg(
-        _count("lines"),
-        F.count_distinct("athlete_id").alias("athletes"),
+    lines = filter_non_youth(results)
+    athletes = lines.groupBy("year", "type").agg(
+        _count("lines"), F.count_distinct("athlete_id").alias("athletes"))
+    keys = lines.select(*AWARD_KEY).distinct().groupBy(
+        F.col("year").alias("_year"), F.col("type").alias("_type")).agg(
         F.count_distinct("noc").alias("committees"),
         F.count_distinct(F.struct("discipline", "event")).alias("events"),
-        F.count_distinct(award).alias("awards"),
-    )
+        F.count("medal").alias("awards"))
+    same = F.col("year").eqNullSafe(F.col("_year")) & F.col("type").eqNullSafe(F.col("_type"))
+    overview = athletes.join(keys, same).drop("_year", "_type")
     return overview.orderBy(F.col("year").asc_nulls_last(), F.col("type").asc_nulls_last())
 
 
