@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,8 @@ ARTICLE_NAMES = frozenset("article body content entry main post story text".spli
 
 #: Price of separating neighbouring blocks, and more if they share a parent element.
 NEIGHBOURS, SIBLINGS = 1.0, 1.5
+#: Flow below this is a rounding error.
+TINY = 1e-9
 
 
 @dataclass
@@ -126,10 +129,10 @@ class _Blocks(HTMLParser):
         if self.current is None:
             if not data.strip():
                 return
-            outer = [o for o in self.open if o[0] not in INLINE]
+            outer = list(islice((o for o in reversed(self.open) if o[0] not in INLINE), 2))
             _, _, _, framed, article = self.open[-1]
-            self.current = Block(outer[-2 if len(outer) > 1 else -1][1], framed, article,
-                                 re.fullmatch("h[1-6]", outer[-1][0]) is not None)
+            self.current = Block(outer[-1][1], framed, article,
+                                 re.fullmatch("h[1-6]", outer[0][0]) is not None)
             self.found.append(self.current)
         self.current.parts.append(data)
         self.current.linked += len(data) if self.links else 0
@@ -165,30 +168,42 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
         around[a][b] = around[a].get(b, 0) + weight
         around[b][a] = around[b].get(a, 0) + weight
     while True:
-        # Breadth-first from all nodes that still have flow to send.
-        before = {n: n for n, score in enumerate(left) if score > 1e-9}
-        queue, end = deque(before), -1
-        while queue and end < 0:
+        # Steps to each node from the nearest that still has flow to send.
+        steps = {n: 0 for n, score in enumerate(left) if score > TINY}
+        sources = list(steps)
+        queue = deque(sources)
+        while queue:
             node = queue.popleft()
             for other, room in around[node].items():
-                if room > 1e-9 and other not in before:
-                    before[other] = node
+                if room > TINY and other not in steps:
+                    steps[other] = steps[node] + 1
                     queue.append(other)
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-        if end < 0:
-            return [n in before for n in range(len(scores))]
-        path = [end]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path, strict=False))
-        flow = min([left[path[-1]], -left[end], *(around[a][b] for a, b in steps)])
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            around[a][b] -= flow
-            around[b][a] += flow
+        if not any(left[node] < -TINY for node in steps):
+            return [n in steps for n in range(len(scores))]
+        # Fill all shortest ways at once, so that long pages take few rounds.
+        ahead = {node: [other for other in around[node] if steps.get(other) == count + 1]
+                 for node, count in steps.items()}
+        for source in sources:
+            path = [source]
+            while path:
+                node = path[-1]
+                if left[node] < -TINY:
+                    flow = min([left[source], -left[node],
+                                *(around[a][b] for a, b in pairwise(path))])
+                    left[source] -= flow
+                    left[node] += flow
+                    for a, b in pairwise(path):
+                        around[a][b] -= flow
+                        around[b][a] += flow
+                    path = [source] if left[source] > TINY else []
+                elif not ahead[node]:
+                    path.pop()
+                    if path:
+                        ahead[path[-1]].pop()
+                elif around[node][ahead[node][-1]] > TINY:
+                    path.append(ahead[node][-1])
+                else:
+                    ahead[node].pop()
 
 
 def main_text(html: str | None) -> str:
