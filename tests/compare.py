@@ -14,7 +14,7 @@ def _norm(value, digits: int):
         return round(value, digits)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
-    if hasattr(value, "asDict"):
+    if isinstance(value, list) or hasattr(value, "asDict"):
         return tuple(value)
     return value
 

@@ -40,7 +40,7 @@ def spark(scratch):
     # Use the cluster's shared checkpoint folder when one is configured;
     # otherwise give the tests their own.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

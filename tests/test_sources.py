@@ -167,7 +167,8 @@ def test_staging_tables_are_dropped_after_the_move(spark):
 def test_work_folders_come_from_the_session(spark):
     from podium.sources.parquet import shared_work_dir
 
-    base = spark.conf.get("spark.checkpoint.dir")
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     first, second = shared_work_dir(spark, "x"), shared_work_dir(spark, "x")
     assert first.startswith(base.rstrip("/") + "/") and first != second
 
