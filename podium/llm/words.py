@@ -74,6 +74,11 @@ def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((sums[ends] - sums[starts]) * _power_table(inverse, len(codes) + 1)[starts])
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash of each run of hashed items, given where the runs start and end."""
+    return _range_hashes(hashes, starts, ends, _WORD_BASES[0])
+
+
 @dataclass
 class Words:
     """The words of a block of texts.

@@ -145,6 +145,23 @@ def test_line_dedup(spark):
     assert found[7] is None and found[8] == "" and found[9] == "\n\n"
 
 
+def remaining(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lines.drop_repeated_lines(docs).select("row.doc_id", "text").collect()
+    return [r["text"] for r in sorted(found)]
+
+
+def test_line_dedup_finds_the_document_that_was_copied(spark):
+    short, long = [" ".join(prose(i, 4)) for i in range(40, 46)], [" ".join(prose(i, 12)) for i in range(50, 53)]
+    # Each line stood in some other document first, alone, in another order or repeated.
+    first = ["\n".join([line, " ".join(prose(60 + i, 12))]) for i, line in enumerate(short)]
+    turned, refrain = "\n".join(long[::-1]), "\n".join([long[0], long[1], long[0], long[0]])
+    copied = ["\n".join(short), "\n".join(long), refrain]
+    found = remaining(spark, [*first, turned, *copied, *copied, "\n".join([*prose(70, 2), *short[1:5]])])
+    assert found[:7] == [*first, turned] and found[7] == copied[0]
+    assert found[10:13] == [""] * 3 and found[13] == "\n".join(prose(70, 2))
+
+
 def test_benchmark_contamination(spark, docs, texts):
     items = {1: " ".join(prose(1, 200)[30:50]), 2: " ".join(prose(3, 60)[:13]).upper(), 3: "ONE, two!",
              4: None, 5: "...", 10: " ".join(prose(1, 200)[30:50]), 6: "never seen"}
