@@ -1,6 +1,6 @@
 """Delete passages of lines that a document shares with an earlier one, by patience alignment.
 
-Neighbouring lines that together have at least 10 words form a run.  Each run is hashed, and a hash
+Neighbouring lines that together have at least 10 words form a run, across blank lines too.  Each run is hashed, and a hash
 that several documents have points to the earliest of them.  A document is aligned with each
 earlier document that its runs point to: runs that continue each other in both documents join
 into blocks, and of the blocks that keep their order, patience sorting finds those with the most
@@ -33,15 +33,15 @@ from podium.llm.words import SPACED_WORDS, blocks, mix, run_hashes, split_words
 MIN_WORDS = 10
 
 
-def _runs(counts: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of lines start and end, given each line's words and the part it belongs to.
+def _runs(counts: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of lines start and end, given each line's words and the text it belongs to.
 
-    Any passage of enough words within a part is covered by runs inside it: the shortest from
-    each line on and up to each line, and those of 4, 16, 64 ... lines and of the whole part.
+    Any passage of enough words within a text is covered by runs inside it: the shortest from
+    each line on and up to each line, and those of 4, 16, 64 ... lines and of the whole text.
     """
     lines = np.arange(len(counts))
     total = np.append(0, np.cumsum(counts))
-    low, high = np.searchsorted(part, part), np.searchsorted(part, part, side="right")
+    low, high = np.searchsorted(text, text), np.searchsorted(text, text, side="right")
     starts = [lines, np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1, low]
     ends = [np.searchsorted(total, total[:-1] + MIN_WORDS), lines + 1, high]
     size = 4
@@ -77,9 +77,8 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_line = np.searchsorted(text, np.arange(block.num_rows))
             place = np.arange(len(text)) - first_line[text]
             full = np.flatnonzero(counts)
-            # Blank lines end a part.
-            part = full - np.arange(len(full)) + text[full]
-            start, end = _runs(counts[full], part)
+            # Runs go on across blank lines.
+            start, end = _runs(counts[full], text[full])
             hashes = run_hashes(words.text_hashes()[full], start, end)
             start, last = full[start], full[end - 1]
             # A run that a text repeats counts as another one each time.

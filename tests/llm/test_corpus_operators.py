@@ -162,6 +162,13 @@ def test_line_dedup_finds_the_document_that_was_copied(spark):
     assert found[10:13] == [""] * 3 and found[13] == "\n".join(prose(70, 2))
 
 
+def test_line_dedup_across_blank_lines(spark):
+    verse = [" ".join(prose(i, 4)) for i in range(80, 85)]
+    texts = ["\n\n".join(verse), "\n\n".join(["own words", *verse[:4]]), "\n\n".join(verse[:2])]
+    # Blank lines stay, and so do the 8 words that the last text shares.
+    assert remaining(spark, texts) == [texts[0], "own words" + "\n" * 4, texts[2]]
+
+
 def test_benchmark_contamination(spark, docs, texts):
     items = {1: " ".join(prose(1, 200)[30:50]), 2: " ".join(prose(3, 60)[:13]).upper(), 3: "ONE, two!",
              4: None, 5: "...", 10: " ".join(prose(1, 200)[30:50]), 6: "never seen"}
