@@ -2,9 +2,12 @@
 
 Templates of license texts are cut into runs of three words, and the smallest hash of every three
 consecutive runs goes into an inverted index.  Documents are winnowed alike, so any five words
-that a document shares with a template give a common fingerprint.  Fingerprints that agree on
-where the template would start form a candidate, which is aligned with the template inside a
-narrow band; the result tells how much of the template the document has, and where.
+that a document shares with a template give a common fingerprint.  For a notice of one sentence,
+fingerprints that agree on where it would start form a candidate, which is aligned with the notice
+inside a narrow band.  For a longer text, fingerprints join into equal passages, those that keep
+their order form a chain, and only the few words between them are aligned, so parts count
+together whatever stands between them.  The result tells how much of the template the document
+has, and where.
 """
 
 from __future__ import annotations
@@ -17,12 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from podium.llm.corpus import read_table
+from podium.llm.lines import aligned_blocks
 from podium.llm.words import PLAIN_WORDS, Words, blocks, split_words
 
 RUN_WORDS, WINDOW_RUNS = 3, 3
 #: Words that may be missing or added between the document and the template.
 BAND_WORDS = 8
-MIN_COVERAGE = 0.9
+#: Share of its words from which on a notice, and a longer text, is reported.
+MIN_COVERAGE, MIN_QUOTED = 0.9, 0.25
+#: Templates of more words are texts of which parts may be quoted.
+NOTICE_WORDS = 20
+#: Shorter parts that stand apart from the rest are more likely phrases than quotations.
+PART_WORDS = 20
 
 #: Notices by which texts commonly state their license, and the permission texts of short licenses.
 TEMPLATES = {
@@ -101,7 +110,54 @@ def align(template: np.ndarray, text: np.ndarray, offset: int) -> tuple[int, int
     return matched, end + length, end
 
 
-def _matches(templates: Mapping[str, str], min_coverage: float):
+def quotations(template: np.ndarray, text: np.ndarray, hits: list[tuple[int, int]], least: float
+               ) -> list[tuple[int, int, int]]:
+    """Where a text quotes a long template: (matched words, start, end), each of ``least`` words.
+
+    ``hits`` are places in the text and in the template where a common fingerprint starts.
+    """
+    # Equal passages have a fingerprint in every three words, so too few hits cannot be enough;
+    # half of the words may lie in shorter pieces.
+    if 14 * len(hits) < least:
+        return []
+    chain = []
+    for (one, two), (end, stop) in aligned_blocks(
+            [(a, t, RUN_WORDS, (a, t), (a + RUN_WORDS, t + RUN_WORDS)) for a, t in hits]):
+        # Up to the block before, or the start.
+        low, bottom = chain[-1][2:4] if chain else (0, 0)
+        skip = max(low - one, bottom - two, 0)
+        one, two = one + skip, two + skip
+        if one >= end:
+            continue
+        while one > low and two > bottom and text[one - 1] == template[two - 1]:
+            one, two = one - 1, two - 1
+        while end < len(text) and stop < len(template) and text[end] == template[stop]:
+            end, stop = end + 1, stop + 1
+        chain.append((one, two, end, stop))
+    parts: list[list[int]] = []
+    for n, (one, two, end, stop) in enumerate(chain):
+        words = end - one
+        if n:
+            _, _, low, bottom = chain[n - 1]
+            if abs((one - low) - (two - bottom)) <= BAND_WORDS:
+                if 0 < two - bottom <= 2 * BAND_WORDS:
+                    words += align(template[bottom:two], text[low:one], 0)[0]
+                parts[-1][0] += words
+                parts[-1][2] = end
+                continue
+        parts.append([words, one, end])
+    parts = [part for part in parts if part[0] >= PART_WORDS]
+    matched = sum(part[0] for part in parts)
+    if matched < least:
+        return []
+    first, end = parts[0][1], parts[-1][2]
+    before = [hit for hit in hits if hit[0] + RUN_WORDS <= first]
+    after = [hit for hit in hits if hit[0] >= end]
+    return [*quotations(template, text[:first], before, least), (matched, first, end),
+            *quotations(template, text, after, least)]
+
+
+def _matches(templates: Mapping[str, str], min_coverage: float, min_quoted: float):
     names = list(templates)
     known = split_words(pa.array(templates.values(), pa.string()), PLAIN_WORDS, lower=True)
     places, hashes = fingerprints(known)
@@ -110,17 +166,23 @@ def _matches(templates: Mapping[str, str], min_coverage: float):
     owners = np.searchsorted(known.first, places, side="right") - 1
     places = places - known.first[owners]
 
-    def candidates(words: Words) -> Iterator[tuple[int, int, int]]:
-        """Text, template and the word of the text at which the template would start."""
+    sizes_known = known.counts()
+
+    def common(words: Words) -> tuple[np.ndarray, ...]:
+        """Text, template, and the places in both, of each common fingerprint."""
         at, found = fingerprints(words)
         low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, side="right")
         sizes = high - low
         entry = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         at = np.repeat(at, sizes)
         text = np.searchsorted(words.first, at, side="right") - 1
-        start = at - words.first[text] - places[entry]
+        return text, owners[entry], at - words.first[text], places[entry]
+
+    def candidates(text: np.ndarray, template: np.ndarray, start: np.ndarray
+                   ) -> Iterator[tuple[int, int, int]]:
+        """Text, template and the word of the text at which the template would start."""
         previous = (-1, -1, 0)
-        for row in np.unique(np.stack([text, owners[entry], start], axis=1), axis=0).tolist():
+        for row in np.unique(np.stack([text, template, start], axis=1), axis=0).tolist():
             if row[:2] != list(previous[:2]) or row[2] - previous[2] > BAND_WORDS // 2:
                 previous = tuple(row)
                 yield previous
@@ -130,13 +192,29 @@ def _matches(templates: Mapping[str, str], min_coverage: float):
             for block in blocks(batch, "text"):
                 words = split_words(block["text"], PLAIN_WORDS, lower=True)
                 found = {}
-                for text, template, start in candidates(words):
-                    own = words.hashes[words.first[text]:words.first[text + 1]]
-                    wanted = known.hashes[known.first[template]:known.first[template + 1]]
+
+                def pair(text: int, template: int, words: Words = words) -> list[np.ndarray]:
+                    return [w.hashes[w.first[n]:w.first[n + 1]]
+                            for w, n in ((known, template), (words, text))]
+
+                hits = np.stack(common(words))
+                notice = sizes_known[hits[1]] <= NOTICE_WORDS
+                text, template, at, place = hits[:, notice]
+                for text, template, start in candidates(text, template, at - place):
+                    wanted, own = pair(text, template)
                     matched, first, end = align(wanted, own, start)
                     if matched >= min_coverage * len(wanted):
                         key = text, template, end
                         found[key] = max(found.get(key, (0, 0)), (matched, first))
+                hits = hits[:, ~notice]
+                hits = hits[:, np.lexsort(hits[1::-1])]
+                cuts = np.flatnonzero((np.diff(hits[:2], axis=1) != 0).any(axis=0)) + 1
+                for group in np.split(hits, cuts, axis=1) if hits.size else []:
+                    text, template = group[:2, 0].tolist()
+                    least = min_quoted * sizes_known[template]
+                    for matched, first, end in quotations(
+                            *pair(text, template), list(zip(*group[2:].tolist(), strict=True)), least):
+                        found[text, template, end] = matched, first
                 rows = [(text, names[template], matched / (known.first[template + 1]
                                                            - known.first[template]), first, end)
                         for (text, template, end), (matched, first) in sorted(found.items())]
@@ -151,11 +229,12 @@ def _matches(templates: Mapping[str, str], min_coverage: float):
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None,
-                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
+                  min_coverage: float = MIN_COVERAGE, min_quoted: float = MIN_QUOTED) -> DataFrame:
     """License texts in documents: (doc_id, license, coverage, first_word, end_word).
 
-    One row per place where a document has at least ``min_coverage`` of a template's words in
-    order.  ``first_word`` and ``end_word`` bound the match among the document's words (runs of
+    One row per place where a document has enough of a template's words in order: a share of
+    ``min_coverage`` of a notice of up to 20 words, and of ``min_quoted`` of a longer text, whose
+    parts may stand apart.  ``first_word`` and ``end_word`` bound the match among the document's words (runs of
     letters and digits, compared in lower case).  A document may match several templates; one
     whose text is null or empty matches none.  ``templates`` maps names to texts of at
     least five words; shorter ones may be missed.  Every task holds all templates.
@@ -165,7 +244,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None,
         T.StructField("coverage", T.DoubleType()), T.StructField("first_word", T.LongType()),
         T.StructField("end_word", T.LongType())])
     return docs.select("doc_id", "text").mapInArrow(
-        _matches(TEMPLATES if templates is None else templates, min_coverage), schema)
+        _matches(TEMPLATES if templates is None else templates, min_coverage, min_quoted),
+        schema)
 
 
 def run_license_scan(spark: SparkSession, source_dir: str) -> DataFrame:

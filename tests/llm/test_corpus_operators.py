@@ -291,6 +291,19 @@ def test_license_scan(spark):
     assert 0.95 < found[2, "MIT permission"]["coverage"] < 1
 
 
+def test_license_scan_reports_parts(spark):
+    text = words(licenses.TEMPLATES["MIT permission"], "[a-z0-9]+", lower=True)
+    most, own = text[:len(text) * 8 // 10], prose(90, 300)
+    docs = spark.createDataFrame([
+        (1, " ".join(own[:5] + most + own[5:30])), (2, " ".join(text[:50] + own + text[50:])),
+        (3, " ".join(text + own + text)), (4, " ".join(own + text[:12]))], "doc_id long, text string")
+    found = [(r["doc_id"], round(r["coverage"], 1), r["first_word"], r["end_word"]) for r in
+             licenses.find_licenses(docs).where("license = 'MIT permission'").collect()]
+    size = len(text)
+    assert sorted(found) == [(1, 0.8, 5, 5 + len(most)), (2, 1, 0, size + 300), (3, 1, 0, size),
+                             (3, 1, size + 300, 2 * size + 300)]
+
+
 def test_toxicity_gradients_and_held_out_accuracy(spark):
     # Made-up words stand for insults: every form of the stem "zorg" is one.
     rng = np.random.default_rng(2)
