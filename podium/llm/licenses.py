@@ -1,7 +1,7 @@
 """Find license texts in documents by winnowed fingerprints and banded alignment.
 
-Templates of license texts are cut into runs of three words, and the smallest hash of every three
-consecutive runs goes into an inverted index.  Documents are winnowed alike, so any five words
+Templates of license texts are cut into runs of three words, and the smallest hash of every two
+consecutive runs goes into an inverted index.  Documents are winnowed alike, so any four words
 that a document shares with a template give a common fingerprint.  For a notice of one sentence,
 fingerprints that agree on where it would start form a candidate, which is aligned with the notice
 inside a narrow band.  For a longer text, fingerprints join into equal passages, those that keep
@@ -13,6 +13,7 @@ has, and where.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from podium.llm.corpus import read_table
 from podium.llm.lines import aligned_blocks
 from podium.llm.words import PLAIN_WORDS, Words, blocks, split_words
 
-RUN_WORDS, WINDOW_RUNS = 3, 3
+RUN_WORDS, WINDOW_RUNS = 3, 2
 #: Words that may be missing or added between the document and the template.
 BAND_WORDS = 8
 #: Share of its words from which on a notice, and a longer text, is reported.
@@ -33,6 +34,42 @@ NOTICE_WORDS = 20
 #: Shorter parts that stand apart from the rest are more likely phrases than quotations.
 PART_WORDS = 20
 
+#: How notices name a license.
+NAMES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "GNU AGPL v3", "AGPL v3 license",
+                 "AGPLv3 license", "AGPL-3.0 license"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0",
+                   "Apache 2.0 License", "Apache-2.0"),
+    "BSD": ("BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License",
+                     "Modified BSD License"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 license", "Creative Commons Zero"),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0",
+                "Eclipse Public License, Version 1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0",
+                "Eclipse Public License, Version 2.0"),
+    "GPL": ("GNU General Public License", "GPL license", "GNU GPL"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2",
+                "GNU General Public License v2.0", "GNU GPL v2", "GPL v2", "GPLv2 license"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3",
+                "GNU General Public License v3.0", "GNU GPL v3", "GPL v3", "GPLv3 license"),
+    "ISC": ("ISC License",),
+    "LGPL": ("GNU Lesser General Public License", "LGPL license", "GNU LGPL"),
+    "MIT": ("MIT License", "terms of the MIT License"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License v2.0",
+                "Mozilla Public License, Version 2.0", "MPL 2.0"),
+    "Unlicense": ("Unlicense license", "terms of the Unlicense"),
+}
+VERBS = ("licensed", "released", "distributed", "available", "published", "provided")
+#: Names of licenses in the tags of source files.
+TAGS = ("AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0",
+        "CC-BY-SA-4.0", "CC0-1.0", "EPL-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1",
+        "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense")
+
 #: Notices by which texts commonly state their license, and the permission texts of short licenses.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -52,6 +89,32 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation, either "
         "version 3 of the License, or (at your option) any later version."),
+    "GPL-2.0 header": (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version."),
+    "LGPL header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version."),
+    "AGPL header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version."),
+    "AGPL-3.0 section 13": (
+        "Notwithstanding any other provision of this License, if you modify the Program, your "
+        "modified version must prominently offer all users interacting with it remotely through a "
+        "computer network (if your version supports such interaction) an opportunity to receive "
+        "the Corresponding Source of your version by providing access to the Corresponding Source "
+        "from a network server at no charge, through some standard or customary means of "
+        "facilitating copying of software."),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/."),
+    "EPL-2.0 header": (
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
@@ -68,6 +131,17 @@ TEMPLATES = {
 }
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """Names and texts of all templates: notices in their usual wordings, and whole licenses."""
+    notices = [(name, f"{verb} under {the}{known}") for name, wordings in NAMES.items()
+               for known in wordings for verb in VERBS for the in ("", "the ")]
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in TAGS]
+    texts = [(f"{file.name.removesuffix('.txt')} text", file.read_text("utf-8"))
+             for file in sorted((files("podium.llm") / "license_texts").iterdir(),
+                                key=lambda file: file.name)]
+    return [*TEMPLATES.items(), *notices, *tags, *texts]
+
+
 def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the runs that winnowing selects."""
     starts, runs = words.windows(RUN_WORDS)
@@ -116,7 +190,7 @@ def quotations(template: np.ndarray, text: np.ndarray, hits: list[tuple[int, int
 
     ``hits`` are places in the text and in the template where a common fingerprint starts.
     """
-    # Equal passages have a fingerprint in every three words, so too few hits cannot be enough;
+    # Equal passages have a fingerprint in every two words, so too few hits cannot be enough;
     # half of the words may lie in shorter pieces.
     if 14 * len(hits) < least:
         return []
@@ -157,9 +231,9 @@ def quotations(template: np.ndarray, text: np.ndarray, hits: list[tuple[int, int
             *quotations(template, text, after, least)]
 
 
-def _matches(templates: Mapping[str, str], min_coverage: float, min_quoted: float):
-    names = list(templates)
-    known = split_words(pa.array(templates.values(), pa.string()), PLAIN_WORDS, lower=True)
+def _matches(templates: list[tuple[str, str]], min_coverage: float, min_quoted: float):
+    names = [name for name, _ in templates]
+    known = split_words(pa.array([text for _, text in templates], pa.string()), PLAIN_WORDS, lower=True)
     places, hashes = fingerprints(known)
     order = np.argsort(hashes, kind="stable")
     hashes, places = hashes[order], places[order]
@@ -191,7 +265,7 @@ def _matches(templates: Mapping[str, str], min_coverage: float, min_quoted: floa
         for batch in batches:
             for block in blocks(batch, "text"):
                 words = split_words(block["text"], PLAIN_WORDS, lower=True)
-                found = {}
+                found, notices, taken = {}, set(), set()
 
                 def pair(text: int, template: int, words: Words = words) -> list[np.ndarray]:
                     return [w.hashes[w.first[n]:w.first[n + 1]]
@@ -204,8 +278,13 @@ def _matches(templates: Mapping[str, str], min_coverage: float, min_quoted: floa
                     wanted, own = pair(text, template)
                     matched, first, end = align(wanted, own, start)
                     if matched >= min_coverage * len(wanted):
-                        key = text, template, end
-                        found[key] = max(found.get(key, (0, 0)), (matched, first))
+                        notices.add((-matched, end - first, template, text, end))
+                # "GNU Lesser General Public License, version 3" also has all words of shorter names.
+                for matched, size, template, text, end in sorted(notices):
+                    span = {(text, word) for word in range(end - size, end)}
+                    if taken.isdisjoint(span):
+                        taken |= span
+                        found[text, template, end] = -matched, end - size
                 hits = hits[:, ~notice]
                 hits = hits[:, np.lexsort(hits[1::-1])]
                 cuts = np.flatnonzero((np.diff(hits[:2], axis=1) != 0).any(axis=0)) + 1
@@ -235,16 +314,17 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None,
     One row per place where a document has enough of a template's words in order: a share of
     ``min_coverage`` of a notice of up to 20 words, and of ``min_quoted`` of a longer text, whose
     parts may stand apart.  ``first_word`` and ``end_word`` bound the match among the document's words (runs of
-    letters and digits, compared in lower case).  A document may match several templates; one
+    letters and digits, compared in lower case).  A document may match several templates, as
+    licenses share passages, but of notices that overlap only the longest counts.  One
     whose text is null or empty matches none.  ``templates`` maps names to texts of at
-    least five words; shorter ones may be missed.  Every task holds all templates.
+    least four words; shorter ones may be missed.  Every task holds all templates.
     """
     schema = T.StructType([
         docs.schema["doc_id"], T.StructField("license", T.StringType()),
         T.StructField("coverage", T.DoubleType()), T.StructField("first_word", T.LongType()),
         T.StructField("end_word", T.LongType())])
     return docs.select("doc_id", "text").mapInArrow(
-        _matches(TEMPLATES if templates is None else templates, min_coverage, min_quoted),
+        _matches(known_templates() if templates is None else list(templates.items()), min_coverage, min_quoted),
         schema)
 
 

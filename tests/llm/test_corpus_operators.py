@@ -304,6 +304,20 @@ def test_license_scan_reports_parts(spark):
                              (3, 1, size + 300, 2 * size + 300)]
 
 
+def test_license_scan_knows_common_licenses(spark):
+    texts = {name: text for name, text in licenses.known_templates() if name.endswith(" text")}
+    notices = {
+        "MIT": "This project is licensed under the MIT License", "BSD-3-Clause": "Available under the 3-clause BSD license.",
+        "LGPL": "It is distributed under the GNU Lesser General Public License.", "MPL-2.0": "SPDX-License-Identifier: MPL-2.0",
+        "GPL-2.0": "Released under the GNU GPL v2, see COPYING", "Unlicense": "// SPDX-License-Identifier: Unlicense"}
+    rows = [*texts.items(), *notices.items()]
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 9)) + " " + t) for i, (_, t) in enumerate(rows)],
+                                 "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]): r["coverage"] for r in licenses.find_licenses(docs).collect()}
+    assert len(texts) == 11 and all(found[i, name] == 1 for i, (name, _) in enumerate(rows))
+    assert all(sum(doc == i for doc, _ in found) == 1 for i in range(len(texts), len(rows)))
+
+
 def test_toxicity_gradients_and_held_out_accuracy(spark):
     # Made-up words stand for insults: every form of the stem "zorg" is one.
     rng = np.random.default_rng(2)
