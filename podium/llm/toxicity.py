@@ -24,11 +24,13 @@ from podium.llm.corpus import id_remainder, read_table
 from podium.llm.words import PLAIN_WORDS, Words, blocks, mix, split_words
 
 WINDOW_WORDS, STRIDE_WORDS = 16, 8
-#: At most this many texts of each label are learned from, none longer than SAMPLE_CHARS.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 4000
+#: Whole texts of each label are learned from until they are this many, or have so many characters.
+SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 8_000_000
 
 WORD_BUCKETS, CHAR_BUCKETS, INPUTS, STATES = 1 << 14, 1 << 13, 12, 8
 STEPS, BATCH_TEXTS, LEARNING_RATE = 150, 64, 0.01
+#: A step takes fewer texts if they are long, but always one.
+BATCH_CHARS = 500_000
 
 Weights = dict[str, np.ndarray]
 
@@ -156,19 +158,27 @@ def text_scores(log_odds: np.ndarray, text: np.ndarray, texts: int) -> np.ndarra
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 17) -> Weights:
-    """Fit the network to labelled texts by stochastic gradient descent with Adam."""
+    """Fit the network to labelled texts by stochastic gradient descent with Adam.
+
+    Without any words to learn from, the weights give every text a score of 0.
+    """
     weights, rng = new_weights(seed), np.random.default_rng(seed)
     means = {name: np.zeros_like(w) for name, w in weights.items()}
     squares = {name: np.zeros_like(w) for name, w in weights.items()}
     order = np.zeros(0, np.int64)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    learned = False
     for step in range(1, STEPS + 1 if len(texts) else 1):
         if not len(order):
             order = rng.permutation(len(texts))
-        chosen, order = order[:BATCH_TEXTS], order[BATCH_TEXTS:]
+        fitting = np.searchsorted(np.cumsum(sizes[order[:BATCH_TEXTS]]), BATCH_CHARS, side="right")
+        count = max(int(fitting), 1)
+        chosen, order = order[:count], order[count:]
         windows = Windows(split_words(pa.array([texts[n] for n in chosen], pa.string()),
                                       PLAIN_WORDS, lower=True))
         if not len(windows.text):
             continue
+        learned = True
         trace: dict = {}
         log_odds = forward(weights, windows, trace)
         score = np.clip(text_scores(log_odds, windows.text, len(chosen)), 1e-6, 1)
@@ -179,22 +189,32 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 17) -> Weights:
             squares[name] += 0.01 * (grad ** 2 - squares[name])
             weights[name] -= (LEARNING_RATE * (means[name] / (1 - 0.9 ** step))
                               / (np.sqrt(squares[name] / (1 - 0.99 ** step)) + 1e-6))
+    if not learned:
+        weights["bias"][:] = -np.inf
     return weights
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Weights:
     """Train on documents whose ``labels.toxic`` is 0 or 1.
 
-    Takes up to 1,500 texts of each label, chosen by a hash of their ids, of up to 4,000 characters.
+    Takes up to 1,500 whole texts of each label, of any length, in the order of a hash of their ids;
+    fewer if they have over 8 million characters together.
     """
-    known = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id").join(
+    known = docs.where(F.length("text") > 0).select("doc_id", F.length("text").alias("size")).join(
         labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    by_hash = [known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id")
-               .limit(SAMPLE_TEXTS) for toxic in (0, 1)]
+    sample = set()
+    for toxic in (0, 1):
+        size = 0
+        for row in (known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", "size")
+                    .limit(SAMPLE_TEXTS).collect()):
+            if size < SAMPLE_CHARS:
+                sample.add((row["doc_id"], toxic))
+            size += row["size"]
     # The sample's size is fixed, so its ids can go to every task and no other text moves.
-    sample = by_hash[0].union(by_hash[1]).distinct()
-    rows = (docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
-            .join(F.broadcast(sample), "doc_id").collect())
+    ids = docs.sparkSession.createDataFrame(
+        sorted(sample), T.StructType([docs.schema["doc_id"], T.StructField("toxic", T.IntegerType())]))
+    rows = (docs.where(F.length("text") > 0).select("doc_id", "text")
+            .join(F.broadcast(ids), "doc_id").collect())
     rows.sort(key=lambda row: (row["doc_id"], row["text"]))
     return train([row["text"] for row in rows], np.array([row["toxic"] == 1 for row in rows]))
 

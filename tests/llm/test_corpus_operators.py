@@ -350,6 +350,18 @@ def test_toxicity_gradients_and_held_out_accuracy(spark):
             grad[place], rel=0.05, abs=1e-3), name
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    # Made-up words stand for insults, as above.
+    rows = [(i, " ".join(prose(3000 + i, 700) + ["zorg" + prose(i, 1)[0][:2]] * (40 * (i % 2))), i % 2)
+            for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = toxicity.learn(docs.where("doc_id < 20"), docs.select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(docs, weights, toxic=F.col("toxic")).collect()
+    assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in found)
+    nothing = toxicity.learn(docs.where("doc_id < 0"), docs.select("doc_id", "toxic"))
+    assert {r["score"] for r in toxicity.score_toxicity(docs, nothing).collect()} == {0}
+
+
 def test_folds_use_the_checksum_of_the_decimal_id(spark):
     from podium.llm.corpus import id_remainder
     rows = spark.range(20).select("id", id_remainder("id", 3).alias("fold")).collect()
