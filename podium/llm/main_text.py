@@ -24,14 +24,18 @@ from podium.llm.corpus import read_table
 from podium.llm.words import blocks
 
 #: Elements whose text is never shown as part of a page's text.
-HIDDEN = frozenset("head script style template noscript svg math canvas object iframe audio video "
-                   "select datalist textarea button".split())
+HIDDEN = frozenset("head script style template noscript svg canvas object iframe audio video select "
+                   "datalist textarea button annotation annotation-xml".split())
 #: Elements that hold no content and need no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Formulas and their parts.
+MATH = frozenset("math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi "
+                 "mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+                 "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split())
 #: Elements that run on inside a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
                    "label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u "
-                   "var wbr td th".split())
+                   "var wbr td th".split()) | MATH
 #: Elements that end an open one of the same group.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th",
           "th": "td th", "option": "option"}
@@ -83,8 +87,8 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
-            self.current = None
-        elif tag in ("br", "td", "th"):
+            self._break()
+        elif tag in ("br", "td", "th", "mtd"):
             self._add(" ")
         if tag in VOID:
             return
@@ -109,14 +113,19 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
-            self.current = None
+            self._break()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self._close(at)
                 return
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and tag not in MATH and self.open[at][0] not in INLINE:
                 return
 
+    def _break(self) -> None:
+        # A formula's hidden annotation may hold any elements, and the sentence goes on after it.
+        if not self.open[-1][2]:
+            self.current = None
+
     def _close(self, at: int) -> None:
         self.links -= sum(tag == "a" for tag, *_ in self.open[at:])
         del self.open[at:]

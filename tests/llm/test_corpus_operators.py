@@ -263,6 +263,13 @@ def test_main_text():
     assert [main_text.main_text(t) for t in (None, "", "<nav>x</nav>", "<p")] == [""] * 4
 
 
+def test_main_text_keeps_formulas():
+    page = """<article><p>The root, where <math><semantics><mrow><mi>x</mi><mo>=</mo><msqrt><mn>2</mn></msqrt></mrow>
+      <annotation encoding="application/x-tex">x=\\sqrt 2</annotation><annotation-xml><apply><eq/><ci>x</ci></apply>
+      </annotation-xml></semantics></math> is meant.</p></article>"""
+    assert main_text.main_text(page) == "The root, where x=2 is meant."
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = np.random.default_rng(1)
     for _ in range(30):
