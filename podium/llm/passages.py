@@ -10,8 +10,9 @@ wavelet tree of bit vectors.  The shard's documents are streamed through it by b
 At each word the search keeps the places that match the next 50 words, and a window is
 reported if the earliest document among them is not its own.
 
-Later copies of a whole document need no search, and windows of very common marks are matched by
-128-bit hashes instead of an index, so no shard grows with the number of copies of a passage.
+Later copies of a whole document need no search.  A mark of more windows than one index may hold
+is matched window by window on 128-bit hashes, so no shard grows with the copies of a passage: the
+earliest document of each window is found first, and every other occurrence is a repeat.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ from podium.llm.words import Words, blocks, split_words
 
 WINDOW_WORDS = 50
 MARK_WORDS = 8
-#: Words that one index holds, and the documents from which on a mark is matched by hashes.
+#: Words that one index aims to hold, and the most windows of one mark that go into it.
 SHARD_WORDS = 400_000
-COMMON_DOCUMENTS = 500
+MARK_WINDOWS = 20_000
 
 
 def _marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -162,13 +163,16 @@ def _document_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words = split_words(block["text"])
             full, marks = _marks(words)
             ends = np.searchsorted(full, words.first)
-            each = [np.unique(marks[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            each = [np.unique(marks[a:b], return_counts=True)
+                    for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            own = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate([m for m, _ in each]).view(np.int64)),
+                 pa.array(np.concatenate([n for _, n in each]))], ["mark", "windows"])
             yield pa.RecordBatch.from_arrays(
                 [block["doc_id"], block["content"], pa.array(words.counts()),
                  *[pa.array(words.text_hashes(seed).view(np.int64)) for seed in (0, 1)],
                  pa.ListArray.from_arrays(
-                     pa.array(np.cumsum([0, *map(len, each)]).astype(np.int32)),
-                     pa.array(np.concatenate(each).view(np.int64)))],
+                     pa.array(np.cumsum([0, *[len(m) for m, _ in each]]).astype(np.int32)), own)],
                 ["doc_id", "content", "n_words", "words1", "words2", "marks"])
 
 
@@ -262,7 +266,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), content, "text")
     rows = stored(texts.select("doc_id", "content", "text").mapInArrow(
         _document_marks, "doc_id long, content long, n_words long, words1 long, words2 long, "
-        "marks array<long>"), "marks").where(f"n_words >= {WINDOW_WORDS} and doc_id is not null")
+        "marks array<struct<mark: long, windows: long>>"), "marks").where(f"n_words >= {WINDOW_WORDS} and doc_id is not null")
     originals = rows.groupBy("words1", "words2").agg(F.min("doc_id").alias("original"))
     linked = stored(rows.select("doc_id", "content", "words1", "words2").join(
         originals, ["words1", "words2"]).select(
@@ -270,10 +274,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         "copies")
     copies = linked.where("is_copy")
     marks = rows.join(copies, ["doc_id", "content"], "left_anti").select(
-        "doc_id", "content", F.explode("marks").alias("mark"))
+        "doc_id", "content", F.inline("marks"))
     shared = marks.groupBy("mark").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        (F.count("*") > COMMON_DOCUMENTS).alias("common")).where("low < high")
+        (F.sum("windows") > MARK_WINDOWS).alias("common")).where("low < high")
     wanted = marks.join(shared.select("mark", "common"), "mark").groupBy("doc_id", "content").agg(
         F.collect_set(F.struct("mark", "common")).alias("marks"))
     pieces = stored(texts.join(wanted, ["doc_id", "content"])
@@ -287,8 +291,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     found = indexed.withColumn("shard", F.pmod(F.xxhash64("mark"), F.lit(shards))).groupBy(
         "shard").applyInArrow(_search_shard, "doc_id long, content long, first long, end long")
     common = pieces.where("words is null")
-    earliest = common.groupBy("low", "high").agg(F.min("doc_id").alias("earliest"))
-    hashed = common.join(earliest, ["low", "high"]).where("earliest < doc_id").select(
+    earliest = common.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"))
+    hashed = common.join(earliest, ["low", "high", "doc_id"], "left_anti").select(
         "doc_id", "content", F.col("start").alias("first"), "end")
     ranges = found.union(hashed).groupBy("doc_id", "content").agg(
         F.collect_set(F.struct("first", "end")).alias("ranges"), F.lit(False).alias("is_copy"))

@@ -22,6 +22,7 @@ from podium.llm import (
     passages,
     toxicity,
 )
+from podium.llm import components as components_module
 from podium.llm.components import connected_components
 from podium.llm.words import PLAIN_WORDS, split_words
 
@@ -78,7 +79,9 @@ def test_words_match_regular_expressions(texts):
         assert len(set(found.hashes.tolist())) == len(set(got))
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("share", [2_000_000, 5])
+def test_connected_components(spark, monkeypatch, share):
+    monkeypatch.setattr(components_module, "TASK_EDGES", share)
     edges = [(i, i + 1) for i in range(1, 40)] + [(70, 60), (60, 70), (50, 50), (65, 70), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["id"]: r["component"] for r in found} == {
@@ -122,8 +125,8 @@ def test_repeated_passages(docs, texts, monkeypatch):
                 keep[k:k + 50] = [False] * 50
         left = " ".join(x for x, k in zip(w, keep, strict=True) if k)
         want[i] = (len(w), keep.count(False), left)
-    for common in (500, 0):  # by index, then all by hashes
-        monkeypatch.setattr(passages, "COMMON_DOCUMENTS", common)
+    for most in (20_000, 0):  # by index, then all by hashes
+        monkeypatch.setattr(passages, "MARK_WINDOWS", most)
         found = passages.drop_repeated_passages(docs).collect()
         assert {r[0]: tuple(r)[1:] for r in found} == want
     assert want[6][1] == 60 and want[4][2] == ""
