@@ -1,10 +1,9 @@
 """The end-to-end publishing job and the report suite over published tables.
 
 ``etl_publish`` loads both raw tables, cleans them and writes ``results``
-(newest year first) and then ``bios`` to a database.  Each table is attempted
-even when the other fails, so a second start after a stop writes whatever is
-missing; in ``overwrite`` mode each table is replaced whole.  Failures are
-raised together after both attempts.
+(newest year first) and then ``bios`` to a database.  A table that already exists
+does not keep the other one from being written; in ``overwrite`` mode each table is replaced
+whole.  Any other failure stops the job, and ``publish_missing`` completes what it left out.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.cleaning import sort_results_by_year
+from podium.operators.cleaning import clean_bios, clean_results, sort_results_by_year
 from podium.plans import reports
 from podium.schemas import (
     CLEAN_BIOS_SCHEMA,
@@ -79,6 +78,24 @@ def etl_publish(spark: SparkSession, source_dir: str, target: JdbcTarget,
     return row_counts(spark, [("results", results_table), ("bios", bios_table)], target)
 
 
+def publish_missing(raw_results: DataFrame, raw_bios: DataFrame, target: JdbcTarget,
+                    results_table: str = "results", bios_table: str = "bios",
+                    num_partitions: int | None = None) -> DataFrame:
+    """Clean and publish those of the two tables that the database lacks.
+
+    This starts the publishing job, and starts it again after a stop at any point.  Both inputs are
+    checked before the first write, and a table appears in the database only with all its rows,
+    so one that exists is complete and stays untouched.  Returns (table_name, row_count).
+    """
+    require_columns(raw_results, RAW_RESULTS_COLUMNS, RESULTS_TABLE)
+    require_columns(raw_bios, RAW_BIOS_COLUMNS, BIOS_TABLE)
+    publish_table(clean_results(raw_results), results_table, target, "ignore",
+                  num_partitions=num_partitions, newest_first="year")
+    publish_table(clean_bios(raw_bios), bios_table, target, "ignore", num_partitions=num_partitions)
+    return row_counts(raw_results.sparkSession,
+                      [("results", results_table), ("bios", bios_table)], target)
+
+
 def read_published(spark: SparkSession, target: JdbcTarget, results_table: str = "results",
                    bios_table: str = "bios", num_partitions: int = 8
                    ) -> tuple[DataFrame, DataFrame]:
