@@ -20,14 +20,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators import cleaning
-from podium.plans import analytics, athletes, audits, pipeline, reports, tables, titles
+from podium.plans import (
+    analytics,
+    athletes,
+    audits,
+    people,
+    physique,
+    pipeline,
+    reports,
+    spans,
+    strength,
+    tables,
+    titles,
+)
 from podium.sources import parquet
 from podium.sources.jdbc import JdbcTarget
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-PLAN_MODULES = (tables, reports, audits, analytics, athletes, titles, pipeline)
+PLAN_MODULES = (tables, reports, audits, analytics, athletes, titles, people,
+                physique, spans, strength, pipeline)
 
 
 def jobs() -> dict[str, Job]:

@@ -6,6 +6,7 @@ resumes where it left off: files already committed are not read again, and
 a batch that was interrupted is replayed with the same files.
 """
 
+from podium.streaming.corrections import read_corrected_medals, running_corrected_medals
 from podium.streaming.ingest import (
     read_raw_stream,
     stream_clean_bios,
@@ -21,10 +22,12 @@ from podium.streaming.running import (
 )
 
 __all__ = [
+    "read_corrected_medals",
     "read_medal_counts",
     "read_participation_by_year",
     "read_raw_stream",
     "read_running_counts",
+    "running_corrected_medals",
     "running_medal_counts",
     "running_participation_by_year",
     "stream_clean_bios",
