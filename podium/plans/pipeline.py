@@ -97,7 +97,7 @@ def publish_missing(raw_results: DataFrame, raw_bios: DataFrame, target: JdbcTar
 
 
 def read_published(spark: SparkSession, target: JdbcTarget, results_table: str = "results",
-                   bios_table: str = "bios", num_partitions: int = 8
+                   bios_table: str = "bios", num_partitions: int | None = None
                    ) -> tuple[DataFrame, DataFrame]:
     """The published results and bios tables, read in parallel slices of athlete_id."""
     results = scan_published(spark, results_table, target, num_partitions=num_partitions,
@@ -160,7 +160,7 @@ def report_suite(results: DataFrame, bios: DataFrame) -> DataFrame:
 
 def report_suite_from_database(spark: SparkSession, target: JdbcTarget,
                                results_table: str = "results", bios_table: str = "bios",
-                               num_partitions: int = 8, work_dir: str | None = None
+                               num_partitions: int | None = None, work_dir: str | None = None
                                ) -> DataFrame:
     """The seven reports over the published tables, reading the database once.
 

@@ -10,6 +10,10 @@ from podium.schemas import RAW_RESULTS_COLUMNS
 from podium.sources.parquet import RawTables, materialize, shared_work_dir
 
 
+#: Copies of a line that are numbered in one go, so that no array grows with its repeats.
+COPIES_AT_ONCE = 1000
+
+
 def mark_faulty_results(raw_results: DataFrame, raw_bios: DataFrame,
                         committees: DataFrame) -> DataFrame:
     """Every result line with its ``reasons`` for quarantine, an empty array if there are none.
@@ -23,7 +27,10 @@ def mark_faulty_results(raw_results: DataFrame, raw_bios: DataFrame,
     athletes = raw_bios.select(F.col("athlete_id").alias("_athlete")).distinct()
     looked_up = (lines.join(codes, F.col("NOC") == F.col("_code"), "left")
                  .join(athletes, F.col("athlete_id") == F.col("_athlete"), "left")
-                 .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_lines")))))
+                 .withColumn("_first", F.explode(F.sequence(F.lit(1), F.col("_lines"),
+                                                            F.lit(COPIES_AT_ONCE))))
+                 .withColumn("_copy", F.explode(F.sequence("_first", F.least(
+                     F.col("_first") + COPIES_AT_ONCE - 1, F.col("_lines"))))))
     edition = F.coalesce(F.col("Games").rlike(r"[0-9]{4} (Summer|Winter)"), F.lit(False))
     faults = {
         "repeat": F.col("_copy") > 1,
