@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.components import connected_components, local_components
+from podium.plans.components import connected_components, local_components
 from podium.llm.corpus import read_table, stored
 
 SIMILARITY = 0.98

@@ -22,8 +22,8 @@ from podium.llm import (
     passages,
     toxicity,
 )
-from podium.llm import components as components_module
-from podium.llm.components import connected_components
+from podium.plans import components as components_module
+from podium.plans.components import connected_components
 from podium.llm.words import PLAIN_WORDS, split_words
 
 DOCS = "doc_id long, text string, lang string, source string, size long, row string"
