@@ -35,9 +35,8 @@ RANKS = 8192
 TILE_SIDE = 1024
 #: A tile is dense if it has at least one pair for so many cells.
 DENSE_CELLS_PER_PAIR = 16
-#: Pairs that a task collects before it counts them, and the bytes of text it splits at once.
-BUFFER_PAIRS = 2_000_000
-TEXT_BYTES = 1 << 22
+#: Pairs that a task collects before it counts them.
+BUFFER_PAIRS = 500_000
 BITMAP_BITS = 1 << 26
 
 _PAGE_BITS = 32768  # bits per value of Spark's bitmap_construct_agg
@@ -77,7 +76,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs in a block of texts, per language."""
     for batch in batches:
-        for block in blocks(batch, "text", TEXT_BYTES):
+        for block in blocks(batch, "text"):
             found = _Words(block)
             keys, first, counts = np.unique(found.keys, return_index=True, return_counts=True)
             data = found.words.data.tobytes()
@@ -147,7 +146,7 @@ def _pair_counts(size: int, frequent: np.ndarray, phrases: _Ranks, words: _Ranks
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, waiting = [], 0
         for batch in batches:
-            for block in blocks(batch, "text", TEXT_BYTES):
+            for block in blocks(batch, "text"):
                 found = _Words(block)
                 shorter = found.phrases(size - 1)
                 starts = max(len(found.keys) - size + 1, 0)
