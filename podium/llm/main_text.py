@@ -36,6 +36,7 @@ MATH = frozenset("math semantics annotation annotation-xml maction menclose merr
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
                    "label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u "
                    "var wbr td th".split()) | MATH
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same group.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th",
           "th": "td th", "option": "option"}
@@ -51,6 +52,11 @@ FRAME_NAMES = frozenset(
     "skip social sponsor sponsored subscribe toolbar widget widgets".split())
 #: Those of them that also count on an ``article`` element, which may hold a reader's comment.
 COMMENT_NAMES = frozenset("comment comments replies reply".split())
+#: Further words in ids of such parts.  Inside an article an id counts only if it has no others, because
+#: ids of its sections are made from their headings.
+PART_NAMES = frozenset(
+    "area articles bar block bottom box container content form inner items left links list main "
+    "outer panel post posts right section site slot text top wrap wrapper zone".split())
 #: Words in class names, ids and roles of the article itself.
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 
@@ -73,6 +79,11 @@ class Block:
     text: str = ""
 
 
+def _words(*names: str) -> set[str]:
+    """The words that names are made of, however they are joined."""
+    return set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", " ".join(names)).lower()))
+
+
 class _Blocks(HTMLParser):
     """Collects a page's visible text blocks in order."""
 
@@ -96,9 +107,13 @@ class _Blocks(HTMLParser):
             self._close(len(self.open) - 1)
         _, _, hidden, framed, article = self.open[-1]
         values = {name: value or "" for name, value in attrs}
-        names = set(re.findall("[a-z]+", " ".join(
-            re.sub("([a-z])([A-Z])", r"\1 \2", values.get(k, "")) for k in ("class", "id", "role")
-        ).lower()))
+        label, names = _words(values.get("id", "")), _words(values.get("class", ""), values.get("role", ""))
+        if not article:
+            names |= label
+        elif tag in INLINE or tag in HEADINGS:
+            names = set()
+        elif label <= (COMMENT_NAMES if tag == "section" else FRAME_NAMES) | PART_NAMES:
+            names |= label
         hidden = (hidden or tag in HIDDEN or "hidden" in values
                   or "display:none" in values.get("style", "").replace(" ", "").lower())
         if tag not in ("html", "body"):
@@ -141,7 +156,7 @@ class _Blocks(HTMLParser):
             outer = list(islice((o for o in reversed(self.open) if o[0] not in INLINE), 2))
             _, _, _, framed, article = self.open[-1]
             self.current = Block(outer[-1][1], framed, article,
-                                 re.fullmatch("h[1-6]", outer[0][0]) is not None)
+                                 outer[0][0] in HEADINGS)
             self.found.append(self.current)
         self.current.parts.append(data)
         self.current.linked += len(data) if self.links else 0

@@ -3,8 +3,9 @@
 Each word enters as the sum of two inputs: a vector for the word, and vectors for its runs of three
 bytes, so unseen forms of a known stem are recognised.  A gated recurrent unit reads windows of
 16 words in both directions, attention pools its states, and a window gets the log-odds of being
-toxic.  Windows overlap by half, so no passage is seen only at an edge.  A text is toxic
-if any of its windows is: its score is the probability that not all windows are harmless.
+toxic.  Windows overlap by half, so no passage is seen only at an edge.  A second attention pools the
+windows of a text, each weighing by its own odds.  The strongest windows speak for the text, so one
+toxic passage is enough, while any number of harmless windows adds nothing.
 
 The network is trained in numpy on a bounded sample of labelled texts; only the labels of whole
 texts are needed.
@@ -28,7 +29,12 @@ WINDOW_WORDS, STRIDE_WORDS = 16, 8
 SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 8_000_000
 
 WORD_BUCKETS, CHAR_BUCKETS, INPUTS, STATES = 1 << 14, 1 << 13, 12, 8
-STEPS, BATCH_TEXTS, LEARNING_RATE = 150, 64, 0.01
+STEPS, BATCH_TEXTS, LEARNING_RATE = 170, 64, 0.01
+#: The first steps ask for at least one toxic window in a toxic text, which finds out what is toxic;
+#: the others make the strongest windows decide.
+FIRST_STEPS = 110
+#: Log-odds taken off every text, as the strongest of very many harmless windows is a bit above zero.
+MARGIN = 2.0
 #: A step takes fewer texts if they are long, but always one.
 BATCH_CHARS = 500_000
 
@@ -151,10 +157,24 @@ def backward(weights: Weights, windows: Windows, trace: dict, slope: np.ndarray)
     return grads
 
 
+def pool_windows(log_odds: np.ndarray, text: np.ndarray, texts: int
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each text, and how they change with those of each window.
+
+    A text without words has log-odds of minus infinity.
+    """
+    odds = log_odds.astype(np.float64)
+    most = np.full(texts, -np.inf)
+    np.maximum.at(most, text, odds)
+    weight = np.exp(odds - most[text])
+    weight /= np.bincount(text, weight, texts)[text]
+    pooled = np.where(np.isfinite(most), np.bincount(text, weight * odds, texts), -np.inf)
+    return pooled, weight * (1 + odds - pooled[text])
+
+
 def text_scores(log_odds: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """Probability that at least one window of each text is toxic; 0 for a text without words."""
-    harmless = np.bincount(text, np.logaddexp(0, log_odds.astype(np.float64)), texts)
-    return -np.expm1(-harmless)
+    """The probability that each text is toxic; 0 for a text without words."""
+    return _gates(pool_windows(log_odds, text, texts)[0] - MARGIN)
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 17) -> Weights:
@@ -181,9 +201,13 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 17) -> Weights:
         learned = True
         trace: dict = {}
         log_odds = forward(weights, windows, trace)
-        score = np.clip(text_scores(log_odds, windows.text, len(chosen)), 1e-6, 1)
-        slope = np.where(toxic[chosen], -(1 - score) / score, 1)[windows.text]
-        slope = (slope * _gates(log_odds) / len(chosen)).astype(np.float32)
+        pooled, share = pool_windows(log_odds, windows.text, len(chosen))
+        slope = (_gates(pooled) - toxic[chosen])[windows.text] * share
+        if step <= FIRST_STEPS:
+            clean = np.exp(-np.bincount(windows.text, np.logaddexp(0, log_odds), len(chosen)))
+            slope = np.where(toxic[chosen], -clean / np.maximum(1 - clean, 1e-6), 1)[windows.text]
+            slope = slope * _gates(log_odds)
+        slope = (slope / len(chosen)).astype(np.float32)
         for name, grad in backward(weights, windows, trace, slope).items():
             means[name] += 0.1 * (grad - means[name])
             squares[name] += 0.01 * (grad ** 2 - squares[name])

@@ -266,6 +266,32 @@ def test_main_text():
     assert [main_text.main_text(t) for t in (None, "", "<nav>x</nav>", "<p")] == [""] * 4
 
 
+def test_main_text_keeps_sections_named_like_boilerplate():
+    page = """<body><main><h1 id="search">Search</h1><section id="social-impact"><h2 id="related-work">Related
+      work</h2><p><a id="notice" class="share" href="#n">Notices</a> are short.</p></section><section id="search">
+      <p>Found.</p></section><div id="ad-12"><p>Buy this now, it is a very good offer for all.</p></div>
+      <section id="comments"><p>I liked this article very much, thank you.</p></section></main></body>"""
+    assert main_text.main_text(page) == "Search\n\nRelated work\n\nNotices are short.\n\nFound."
+
+
+def test_neighbours_correct_the_classifier():
+    """Without telling elements or names, blocks are judged by length and links, and by what is around."""
+    long = "This is a sentence of the article, long enough to be taken for one without any doubt at all." * 2
+    links = "".join(f"<div><a href='/{k}'>A link to another page of this site</a></div>" for k in range(4))
+    page = f"<div>{links}</div><div><div>{long}</div><div>so far</div><div>{long}</div></div><div>{links}</div>"
+    found = main_text.page_blocks(page)
+    assert [b.text for b in found if main_text.content_score(b) > 0] == [long, long]
+    assert main_text.main_text(page) == f"{long}\n\nso far\n\n{long}"
+
+
+def test_main_text_of_a_table(spark):
+    pages = spark.createDataFrame([(1, "u", "<article>é 1</article>", 7), (1, None, None, 7), (None, "v", "", 7)],
+                                  "page_id long, url string, html string, n_chars int")
+    assert sorted(map(tuple, main_text.extract_main_text(pages).collect()), key=str) == [
+        (1, "u", "é 1", 3), (1, None, "", 0), (None, "v", "", 0)]
+    assert main_text.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_main_text_keeps_formulas():
     page = """<article><p>The root, where <math><semantics><mrow><mi>x</mi><mo>=</mo><msqrt><mn>2</mn></msqrt></mrow>
       <annotation encoding="application/x-tex">x=\\sqrt 2</annotation><annotation-xml><apply><eq/><ci>x</ci></apply>
@@ -368,6 +394,12 @@ def test_toxicity_learns_from_long_texts(spark):
     weights = toxicity.learn(docs.where("doc_id < 20"), docs.select("doc_id", "toxic"))
     found = toxicity.score_toxicity(docs, weights, toxic=F.col("toxic")).collect()
     assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in found)
+    clean = " ".join(" ".join(prose(9000 + i, 700)) for i in range(100))
+    insult = " ".join(["zorgab", "zorgcd"] * 8)
+    long = spark.createDataFrame([(0, clean), (1, f"{clean} {insult} {clean}")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in
+              toxicity.score_toxicity(long, weights, doc_id=F.col("doc_id")).collect()}
+    assert scores[0] < 0.5 <= scores[1]
     nothing = toxicity.learn(docs.where("doc_id < 0"), docs.select("doc_id", "toxic"))
     assert {r["score"] for r in toxicity.score_toxicity(docs, nothing).collect()} == {0}
 
