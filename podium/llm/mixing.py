@@ -106,14 +106,19 @@ def schedule(docs: DataFrame, carry: Sequence[str] | None = None,
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: the columns of ``docs``, a row per copy taken, in serving order.
+    """The mixed corpus: the columns of ``docs`` and ``served_at``, a row per copy taken.
 
     Options are those of :func:`schedule`.  Rows are sorted over all partitions by their
-    virtual finish time, so reading the first part of the output reads a smaller mix in
-    the same proportions.
+    virtual finish time ``served_at``, so reading the first part of the output reads a smaller mix
+    in the same proportions.  Files need not come back in order, but the column keeps it: all rows up
+    to 0.1, say, are a tenth of the mix.  If ``docs`` has such a column, the new one gets another
+    underscore in front.
     """
+    served_at = "served_at"
+    while served_at in docs.columns:
+        served_at = f"_{served_at}"
     copies = schedule(docs, **options).select("row", F.explode("finishes").alias("finish"))
-    return copies.orderBy("finish", "row.doc_id").select("row.*")
+    return copies.orderBy("finish", "row.doc_id").select("row.*", F.col("finish").alias(served_at))
 
 
 def run_mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:

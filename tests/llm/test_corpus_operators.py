@@ -235,7 +235,7 @@ def test_mixing_meets_targets(spark):
         assert abs(sum(r["size"] * r["copies"] for r in own) - target) <= 7
     assert len(found) == len(rows) and max(r["copies"] for r in found) <= 2
     mixed = mixing.mix(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in found)
+    assert mixed.columns == [*docs.columns, "served_at"] and mixed.count() == sum(r["copies"] for r in found)
 
 
 def test_language_identification_on_held_out_texts(spark):
