@@ -71,7 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Mix the sources to their target weights: a row per copy taken, in serving order."""
+    """Mix the sources to their target weights: a row per copy taken, in the order of ``served_at``."""
     return mix(docs)
 
 
