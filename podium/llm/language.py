@@ -30,6 +30,7 @@ _SPACE = 32
 _ROWS = 256  # texts counted at once
 _RUNS = 4096  # distinct letter runs bound at once
 _DENSE_RUNS = 1 << 21
+_MOST_COUNTS = 1 << 24
 
 
 @cache
@@ -45,10 +46,11 @@ def _signs(codes: np.ndarray) -> np.ndarray:
     return np.unpackbits(keys.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
-def _run_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _run_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Letter runs of each text: (text, run) as columns of counts, and each run's letters.
 
-    Runs have a letter in the middle; anything else than a letter counts as a space.
+    Runs have a letter in the middle; anything else than a letter counts as a space.  Returns None for
+    several texts whose counts would not fit into ``_MOST_COUNTS``.
     """
     lowered = [f" {t.lower()} " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -66,6 +68,8 @@ def _run_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         number = numbers[run]
     else:
         runs, number = np.unique(run, return_inverse=True)
+    if len(texts) > 1 and len(texts) * len(runs) > _MOST_COUNTS:
+        return None
     text = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])[middle]
     counts = np.bincount(text * len(runs) + number, minlength=len(texts) * len(runs))
     letters = np.stack([runs // size // size, runs // size % size, runs % size])
@@ -85,19 +89,28 @@ def _bundle(counts: np.ndarray, alphabet: np.ndarray, letters: np.ndarray) -> np
     return total
 
 
-def _text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def _counted(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
+    """Rows with the counts of their runs; fewer rows at once if their scripts have many letters."""
+    found = _run_counts([t or "" for t in rows["text"].to_pylist()])
+    if found is not None:
+        yield rows, found
+        return
+    half = rows.num_rows // 2
+    yield from _counted(rows.slice(0, half))
+    yield from _counted(rows.slice(half))
+
+
+def _counted_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
     for block in blocks(batch, "text"):
         for start in range(0, block.num_rows, _ROWS):
-            rows = block.slice(start, _ROWS)
-            yield rows, [t or "" for t in rows["text"].to_pylist()]
+            yield from _counted(block.slice(start, _ROWS))
 
 
 def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, the sum of its texts' vectors, each text weighing the same."""
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for rows, texts in _text_slices(batch):
-            counts, alphabet, letters = _run_counts(texts)
+        for rows, (counts, alphabet, letters) in _counted_slices(batch):
             counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
             langs = np.array(rows["lang"].to_pylist(), object)
             names = sorted(set(langs))
@@ -131,8 +144,7 @@ def _predictions(prototypes: dict[str, np.ndarray]):
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in _text_slices(batch):
-                counts, alphabet, letters = _run_counts(texts)
+            for rows, (counts, alphabet, letters) in _counted_slices(batch):
                 vectors = _bundle(counts, alphabet, letters)
                 norms = np.linalg.norm(vectors, axis=1, keepdims=True)
                 cosines = vectors @ profiles.T / np.maximum(norms, 1e-9)

@@ -190,15 +190,30 @@ def quotations(template: np.ndarray, text: np.ndarray, hits: list[tuple[int, int
 
     ``hits`` are places in the text and in the template where a common fingerprint starts.
     """
+    found, left = [], [(0, len(text), hits)]
+    while left:
+        low, high, hits = left.pop()
+        best = best_quotation(template, text[:high], low, hits, least)
+        if best is not None:
+            _, first, end = best
+            found.append(best)
+            left += [(low, first, [hit for hit in hits if hit[0] + RUN_WORDS <= first]),
+                     (end, high, [hit for hit in hits if hit[0] >= end])]
+    return found
+
+
+def best_quotation(template: np.ndarray, text: np.ndarray, begin: int, hits: list[tuple[int, int]],
+                   least: float) -> tuple[int, int, int] | None:
+    """The longest quotation of a template from the word ``begin`` on, or None if it is too short."""
     # Equal passages have a fingerprint in every two words, so too few hits cannot be enough;
     # half of the words may lie in shorter pieces.
     if 14 * len(hits) < least:
-        return []
+        return None
     chain = []
     for (one, two), (end, stop) in aligned_blocks(
             [(a, t, RUN_WORDS, (a, t), (a + RUN_WORDS, t + RUN_WORDS)) for a, t in hits]):
         # Up to the block before, or the start.
-        low, bottom = chain[-1][2:4] if chain else (0, 0)
+        low, bottom = chain[-1][2:4] if chain else (begin, 0)
         skip = max(low - one, bottom - two, 0)
         one, two = one + skip, two + skip
         if one >= end:
@@ -222,13 +237,7 @@ def quotations(template: np.ndarray, text: np.ndarray, hits: list[tuple[int, int
         parts.append([words, one, end])
     parts = [part for part in parts if part[0] >= PART_WORDS]
     matched = sum(part[0] for part in parts)
-    if matched < least:
-        return []
-    first, end = parts[0][1], parts[-1][2]
-    before = [hit for hit in hits if hit[0] + RUN_WORDS <= first]
-    after = [hit for hit in hits if hit[0] >= end]
-    return [*quotations(template, text[:first], before, least), (matched, first, end),
-            *quotations(template, text, after, least)]
+    return (matched, parts[0][1], parts[-1][2]) if parts and matched >= least else None
 
 
 def _matches(templates: list[tuple[str, str]], min_coverage: float, min_quoted: float):

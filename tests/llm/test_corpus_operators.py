@@ -327,6 +327,23 @@ def test_license_scan(spark):
     assert 0.95 < found[2, "MIT permission"]["coverage"] < 1
 
 
+def test_license_scan_finds_many_copies(spark):
+    text = " ".join(licenses.TEMPLATES["MIT permission"].split())
+    docs = spark.createDataFrame([(1, " ".join([text] * 300))], "doc_id long, text string")
+    found = licenses.find_licenses(docs, {"MIT permission": text}).collect()
+    assert len(found) == 300 and all(r["coverage"] == 1 for r in found)
+
+
+def test_languages_of_wide_alphabets_are_counted_in_parts():
+    rng = np.random.default_rng(4)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 1500))) for _ in range(250)]
+    rows = pa.RecordBatch.from_pydict({"text": texts})
+    parts = [part for part in language._counted_slices(rows)]
+    assert sum(r.num_rows for r, _ in parts) == 250
+    assert max(counts.size for _, (counts, _, _) in parts) <= language._MOST_COUNTS
+    assert all(counts.sum() == 1500 * len(counts) for _, (counts, _, _) in parts)
+
+
 def test_license_scan_reports_parts(spark):
     text = words(licenses.TEMPLATES["MIT permission"], "[a-z0-9]+", lower=True)
     most, own = text[:len(text) * 8 // 10], prose(90, 300)
