@@ -12,6 +12,11 @@ changed are appended with the batch id (update mode), and
 ever overwritten, so a reader never sees a half-written table, and a batch
 replayed after a restart appends the same rows again, which the reader
 collapses.
+
+Every :data:`COMPACT_BATCHES` batches the stream saves the counts so far as one small table.  From
+then on readers take that table and the changes after it, so reading costs the same however
+long the stream runs.  The older changes stay on storage for readers that have begun; they may be
+deleted by hand or by the storage's expiry rules.
 """
 
 from __future__ import annotations
@@ -23,8 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 from podium.operators.cleaning import clean_results
 from podium.operators.relations import AWARD_KEY, filter_medalled, filter_non_youth
 from podium.schemas import RAW_RESULTS_SCHEMA
+from podium.sources.parquet import path_exists
+from podium.sources.snapshots import SavedTables
 from podium.streaming.ingest import _trigger, read_raw_stream
 
+#: Batches after which the counts so far are saved as one table.
+COMPACT_BATCHES = 100
+
 
 def medal_count_stream(raw_stream: DataFrame) -> DataFrame:
     """Award counts per committee over a stream of raw result lines."""
@@ -43,10 +53,33 @@ def participation_by_year_stream(raw_stream: DataFrame) -> DataFrame:
 BATCH_COLUMN = "batch_id"
 
 
+def _saved_counts(spark: SparkSession, table_path: str) -> tuple[SavedTables, int | None, str]:
+    """The compacted counts, the newest of their snapshots, and the folder of the changes after it.
+
+    Spark skips folders with a leading underscore when it reads the log around them.
+    """
+    saved = SavedTables(spark, f"{table_path}/_compacted")
+    newest = saved.current()
+    return saved, newest, table_path if newest is None else f"{saved.path}/changes-{newest:08d}"
+
+
+def compact_running_counts(spark: SparkSession, table_path: str, key: str, count: str) -> None:
+    """Save the current counts as one table, which readers use instead of the changes before it.
+
+    Only the stream that appends to the log may call this, between two of its batches.
+    """
+    saved, _, _ = _saved_counts(spark, table_path)
+    saved.replace({"counts": read_running_counts(spark, table_path, key, count)})
+
+
 def _update_appender(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _, _, changes = _saved_counts(spark, table_path)
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(table_path))
+         .write.mode("append").parquet(changes))
+        if (batch_id + 1) % COMPACT_BATCHES == 0:
+            compact_running_counts(spark, table_path, *batch.columns)
 
     return write
 
@@ -66,7 +99,14 @@ def read_running_counts(spark: SparkSession, table_path: str, key: str,
     Counts of distinct things only grow, so the largest is the latest, also when the
     stream started again with a new checkpoint and counts from the beginning.
     """
-    return spark.read.parquet(table_path).groupBy(key).agg(F.max(count).alias(count))
+    saved, newest, changes = _saved_counts(spark, table_path)
+    if newest is None:
+        log = spark.read.parquet(changes)
+    else:
+        log = saved.read("counts")
+        if path_exists(spark, changes):
+            log = log.union(spark.read.parquet(changes).select(key, count))
+    return log.groupBy(key).agg(F.max(count).alias(count))
 
 
 def read_medal_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -92,3 +92,23 @@ def test_a_replayed_update_batch_changes_no_count(spark, scratch):
     write(second, 1)
     got = multiset(streaming.read_medal_counts(spark, path))
     assert got == Counter({("NOR", 3): 1, (None, 1): 1})
+
+
+def test_compacted_counts_replace_the_log_before_them(spark, scratch, monkeypatch):
+    from podium.streaming import running
+
+    monkeypatch.setattr(running, "COMPACT_BATCHES", 3)
+    path = os.path.join(scratch, f"log-{uuid.uuid4().hex}")
+    write = running._update_appender(path)
+    files = []
+    for batch in [0, 1, 2, 2, 3, 4, 5, 6]:
+        write(spark.createDataFrame([("NOR", batch + 1), (f"C{batch}", 1), (None, 1)],
+                                    "noc string, total_medals bigint").coalesce(1), batch)
+        counts = streaming.read_medal_counts(spark, path)
+        files.append(len(counts.inputFiles()))
+        assert multiset(counts) == Counter(
+            [("NOR", batch + 1), (None, 1), *((f"C{n}", 1) for n in range(batch + 1))])
+    assert files == [1, 2, 1, 1, 2, 3, 1, 2]
+    # A stream that starts again with a new checkpoint counts its batches from 0.
+    write(spark.createDataFrame([("NOR", 9)], "noc string, total_medals bigint"), 0)
+    assert ("NOR", 9) in multiset(streaming.read_medal_counts(spark, path))
