@@ -4,7 +4,9 @@ Vectors are scaled to length 1 and go to the cell of the nearest centroid.  Link
 vectors are at most a known distance apart, so a vector can only be linked across the border
 of its cell if it is that near to the border.  Such vectors also visit the neighbouring cell, of
 the two always the one with the smaller number: every linked pair meets in exactly one cell,
-whatever the centroids are.  Inside a cell, blocks of vectors are compared by matrix products.
+whatever the centroids are.  A cell that is still large is cut again, by centroids of its own, so
+the work per vector stays level while a corpus grows.  Inside a cell, blocks of vectors are compared by
+matrix products.
 
 Equal vectors are compared once and counted.  A cell with many vectors is split into
 blocks, and each pair of blocks is a group of its own, so no task holds a whole cell.
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.plans.components import connected_components, local_components
 from podium.llm.corpus import read_table, stored
@@ -25,13 +28,18 @@ from podium.llm.corpus import read_table, stored
 SIMILARITY = 0.98
 #: Centroids are fitted on at most this many vectors.
 SAMPLE_ROWS = 20_000
+#: Cells that vectors are compared with at once.
 MAX_CELLS = 1024
+#: Cells of more vectors are cut again.
+LARGE_CELL_ROWS = 16_000
 #: Vectors per cell to aim for, and the most that one block holds.
 CELL_ROWS = 2000
 BLOCK_ROWS = 2000
 ROUNDS = 8
 
+_CELL = ["label", "cell", "width"]
 _VISIT_ROWS = 1000
+_CHUNK_ROWS = 10_000
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -57,45 +65,112 @@ def fit_cells(sample: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
+def _places(vectors: np.ndarray, cells: np.ndarray, similarity: float
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vector, cell, and whether it is a visit: for each vector its own cell and those it must visit."""
+    reach = np.sqrt(2 - 2 * similarity) + 1e-9
+    near = vectors @ cells.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * cells @ cells.T, 0))
+    margin = near[np.arange(len(near)), home][:, None] - near
+    goes = (margin <= reach * apart[home]) & (np.arange(len(cells)) < home[:, None])
+    goes[np.arange(len(near)), home] = True
+    row, cell = np.nonzero(goes)
+    return row, cell, cell != home[row]
+
+
 def _visits(centroids: dict[int, np.ndarray], similarity: float):
     """A task that sends each vector to its own cell and to the cells it must visit."""
-    reach = np.sqrt(2 - 2 * similarity) + 1e-9
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for width in set(sizes := batch["vector"].value_lengths().to_pylist()):
+            for width in set(sizes := batch["width"].to_pylist()):
                 same = batch.filter(pa.array([s == width for s in sizes]))
                 for start in range(0, same.num_rows, _VISIT_ROWS):
                     yield send(same.slice(start, _VISIT_ROWS), centroids[width])
 
     def send(rows: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-        near = _matrix(rows["vector"]) @ cells.T
-        home = near.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * cells @ cells.T, 0))
-        margin = near[np.arange(len(near)), home][:, None] - near
-        goes = (margin <= reach * apart[home]) & (np.arange(len(cells)) < home[:, None])
-        goes[np.arange(len(near)), home] = True
-        row, cell = np.nonzero(goes)
+        row, cell, away = _places(_matrix(rows["vector"]), cells, similarity)
         sent = rows.take(pa.array(row))
         return pa.RecordBatch.from_arrays(
-            [*sent.columns, pa.array(cell.astype(np.int32)), pa.array(cell == home[row])],
-            [*sent.schema.names, "cell", "at_home"])
+            [*sent.columns, pa.array(cell.astype(np.int32)), pa.array(away.astype(np.int32))],
+            [*sent.schema.names, "cell", "away"])
 
     return visit
 
 
+def _fit_parts(similarity: float):
+    """A task that fits the centroids of one large cell on a sample of its vectors."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample["vector"])
+        parts = fit_cells(vectors, min(MAX_CELLS, -(-sample["rows"][0].as_py() // CELL_ROWS)))
+        visitors = np.bincount(_places(vectors, parts, similarity)[1]).astype(float)
+        if 2 * (visitors ** 2).sum() > len(vectors) ** 2:
+            # So dense that most vectors would visit most parts: it stays whole.
+            parts = parts[:1]
+        keys = [sample[name].slice(0, 1).take(pa.array([0] * len(parts))) for name in _CELL]
+        return pa.table([*keys, pa.array(range(len(parts)), pa.int32()), pa.array(list(parts))],
+                        [*_CELL, "number", "vector"])
+
+    return fit
+
+
+def _cut(similarity: float):
+    """A task that sends vectors of a large cell to its parts."""
+
+    def cut(rows: pa.Table, parts: pa.Table) -> pa.Table:
+        parts = _matrix(parts.sort_by("number")["vector"])
+        row, part, away = _places(_matrix(rows["vector"]), parts, similarity)
+        sent = rows.take(pa.array(row))
+        away = sent["away"].to_numpy() + 2 * away
+        return (sent.set_column(sent.schema.get_field_index("away"), "away", pa.array(away.astype(np.int32)))
+                .set_column(sent.schema.get_field_index("part"), "part", pa.array(part.astype(np.int32)))
+                .drop_columns("chunk"))
+
+    return cut
+
+
+def _cut_large_cells(visits: DataFrame, similarity: float) -> DataFrame:
+    """``visits`` with a column ``part``: the part of its cell that a vector goes to.
+
+    The centroids of a cell are fitted in one task on at most about ``SAMPLE_ROWS`` vectors; its
+    vectors meet them in chunks of bounded size.
+    """
+    whole = visits.withColumn("part", F.lit(0))
+    large = stored(visits.groupBy(*_CELL).agg(F.count("*").alias("rows"))
+                   .where(F.col("rows") > LARGE_CELL_ROWS), "large-cells")
+    if large.isEmpty():
+        return whole
+    key = [visits.schema[name] for name in _CELL]
+    sample = visits.join(large, _CELL).where(
+        F.pmod(F.xxhash64(F.lit(3), "node"), "rows") < SAMPLE_ROWS)
+    centroids = stored(sample.groupBy(*_CELL).applyInArrow(_fit_parts(similarity), T.StructType(
+        [*key, T.StructField("number", T.IntegerType()),
+         T.StructField("vector", T.ArrayType(T.DoubleType()))])), "cell-parts")
+    chunks = F.ceil(F.col("rows") / _CHUNK_ROWS).cast("int")
+    chunked = whole.join(large, _CELL).withColumn(
+        "chunk", F.pmod(F.xxhash64(F.lit(4), "node"), chunks).cast("int")).drop("rows")
+    everywhere = centroids.join(large, _CELL).withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), chunks - 1))).drop("rows")
+    cut = chunked.groupBy(*_CELL, "chunk").cogroup(everywhere.groupBy(*_CELL, "chunk")).applyInArrow(
+        _cut(similarity), whole.schema)
+    return stored(whole.join(large, _CELL, "left_anti").select(*whole.columns).union(cut), "parts")
+
+
 def _compare(similarity: float):
     """A task that links the vectors of two blocks of a cell (or of one block with itself)."""
 
     def compare(table: pa.Table) -> pa.Table:
         vectors = _matrix(table["vector"])
         ids, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        home = table["at_home"].to_numpy()
+        away = table["away"].to_numpy()
         block = table["block"].to_numpy()
         one = np.flatnonzero(block == table["low"][0].as_py())
         two = np.flatnonzero(block == table["high"][0].as_py())
         linked = vectors[one] @ vectors[two].T >= similarity
-        linked &= home[one][:, None] | home[two]
+        # Two visitors of a cell, or of a part of it, meet elsewhere.
+        linked &= (away[one][:, None] & away[two]) == 0
         if table["low"][0] == table["high"][0]:
             linked = np.triu(linked, 1)
         a, b = np.nonzero(linked)
@@ -143,13 +218,11 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
         centroids[size] = fit_cells(_matrix(sample["vector"]),
                                     min(MAX_CELLS, -(-count // CELL_ROWS)))
 
-    names = ["node", "copies", "label", "vector"]
-    schema = distinct.select(*names, width.cast("int").alias("cell"),
-                             F.lit(True).alias("at_home")).schema
-    visits = stored(distinct.select(*names).mapInArrow(_visits(centroids, similarity), schema),
-                    "cells")
-    group = ["label", "cell", "width"]
-    visits = visits.withColumn("width", width)
+    sent = distinct.select("node", "copies", "label", "vector", width.alias("width"))
+    schema = sent.select("*", F.lit(0).alias("cell"), F.lit(0).alias("away")).schema
+    visits = _cut_large_cells(
+        stored(sent.mapInArrow(_visits(centroids, similarity), schema), "cells"), similarity)
+    group = [*_CELL, "part"]
     sizes = visits.groupBy(*group).agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")

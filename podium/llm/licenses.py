@@ -12,8 +12,11 @@ has, and where.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from importlib.resources import files
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -184,21 +187,45 @@ def align(template: np.ndarray, text: np.ndarray, offset: int) -> tuple[int, int
     return matched, end + length, end
 
 
+def likely_starts(hits: list[tuple[int, int]]) -> list[int]:
+    """Where copies of a template seem to start, judged by a word that most copies have once."""
+    counts = sorted((count, place) for place, count in Counter(place for _, place in hits).items())
+    usual = counts[len(counts) // 2][0]
+    anchor = min(place for count, place in counts if count == usual)
+    return [at - place for at, place in hits if place == anchor]
+
+
 def quotations(template: np.ndarray, text: np.ndarray, hits: list[tuple[int, int]], least: float
                ) -> list[tuple[int, int, int]]:
     """Where a text quotes a long template: (matched words, start, end), each of ``least`` words.
 
-    ``hits`` are places in the text and in the template where a common fingerprint starts.
+    ``hits`` are places in the text and in the template where a common fingerprint starts, in the
+    order of the text.  The text is cut where copies seem to start.  The longest quotations of all
+    pieces count, and what lies between them is searched in the same way, so a text with thousands of
+    copies takes time in proportion to its length.  If no piece quotes enough, parts from several may.
     """
+
+    def inside(low: int, high: int) -> tuple[int, int, list[tuple[int, int]]]:
+        return low, high, hits[bisect_left(hits, (low,)):bisect_left(hits, (high - RUN_WORDS + 1,))]
+
+    def best(low: int, high: int, own: list[tuple[int, int]]) -> tuple[int, int, int] | None:
+        return best_quotation(template, text[:high], low, own, least)
+
     found, left = [], [(0, len(text), hits)]
     while left:
-        low, high, hits = left.pop()
-        best = best_quotation(template, text[:high], low, hits, least)
-        if best is not None:
-            _, first, end = best
-            found.append(best)
-            left += [(low, first, [hit for hit in hits if hit[0] + RUN_WORDS <= first]),
-                     (end, high, [hit for hit in hits if hit[0] >= end])]
+        low, high, own = left.pop()
+        if not own:
+            continue
+        cuts = [low, *(start for start in likely_starts(own) if low < start < high), high]
+        longest = [quotation for begin, end in pairwise(cuts)
+                   if (quotation := best(*inside(begin, end)))] or [best(low, high, own)]
+        if longest[0] is None:
+            continue
+        most = max(matched for matched, _, _ in longest)
+        longest = [quotation for quotation in longest if quotation[0] == most]
+        found += longest
+        edges = [low, *(edge for _, *ends in longest for edge in ends), high]
+        left += [inside(begin, end) for begin, end in zip(edges[::2], edges[1::2], strict=True)]
     return found
 
 

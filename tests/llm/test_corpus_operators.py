@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -196,9 +197,11 @@ def test_benchmark_contamination(spark, docs, texts):
     assert want[1][2] == ["1", "10"] and want[10][3]
 
 
-@pytest.mark.parametrize("block", [2000, 7])
-def test_embedding_near_duplicates(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "cells", "large"), [(2000, 1024, 16_000), (7, 1024, 16_000), (7, 3, 10)])
+def test_embedding_near_duplicates(spark, monkeypatch, block, cells, large):
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", block)
+    monkeypatch.setattr(embeddings, "MAX_CELLS", cells)
+    monkeypatch.setattr(embeddings, "LARGE_CELL_ROWS", large)
     monkeypatch.setattr(embeddings, "CELL_ROWS", 15)
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(12, 6))
@@ -216,6 +219,28 @@ def test_embedding_near_duplicates(spark, monkeypatch, block):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_large_cells_are_cut_without_losing_a_pair(spark, monkeypatch):
+    """Every pair of similar vectors meets in exactly one part of one cell."""
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 10)
+    monkeypatch.setattr(embeddings, "LARGE_CELL_ROWS", 20)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(300, 3))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    # All vectors are in cell 0, every fifth as a visitor.
+    visits = spark.createDataFrame(
+        [(i, 1, 0, v.tolist(), 3, 0, int(i % 5 == 0)) for i, v in enumerate(vectors)],
+        "node long, copies long, label int, vector array<double>, width int, cell int, away int")
+    rows = embeddings._cut_large_cells(visits, 0.98).collect()
+    assert len({r["part"] for r in rows}) > 5 and len(rows) < 300 * 15
+    met = Counter()
+    for part in {r["part"] for r in rows}:
+        inside = [(r["node"], r["away"]) for r in rows if r["part"] == part]
+        met.update((a, b) for a, x in inside for b, y in inside if a < b and not x & y)
+    similar = {(a, b) for a, b in np.argwhere(vectors @ vectors.T >= 0.98).tolist()
+               if a < b and (a % 5 or b % 5)}
+    assert similar and all(met[pair] == 1 for pair in similar)
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), source) for i, source in
             enumerate(["a"] * 600 + ["b"] * 100 + [None] * 300)] + [(2000, None, "c"), (2001, "", "a")]
@@ -329,9 +354,12 @@ def test_license_scan(spark):
 
 def test_license_scan_finds_many_copies(spark):
     text = " ".join(licenses.TEMPLATES["MIT permission"].split())
-    docs = spark.createDataFrame([(1, " ".join([text] * 300))], "doc_id long, text string")
+    half = " ".join(text.split()[:50])
+    docs = spark.createDataFrame([(1, " ".join([text, "and"] * 3000 + [half]))], "doc_id long, text string")
     found = licenses.find_licenses(docs, {"MIT permission": text}).collect()
-    assert len(found) == 300 and all(r["coverage"] == 1 for r in found)
+    assert Counter(r["coverage"] == 1 for r in found) == {True: 3000, False: 1}
+    size = len(words(text, "[a-z0-9]+", lower=True))
+    assert {r["first_word"] % (size + 1) for r in found} == {0}
 
 
 def test_languages_of_wide_alphabets_are_counted_in_parts():
