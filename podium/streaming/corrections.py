@@ -1,20 +1,16 @@
 """Medal counts that follow corrections: a disqualification withdraws medals already counted.
 
 Result lines and corrections are two streams of files.  For every athlete and Games a state keeps the
-awards seen and whether they were withdrawn, so the order of arrival makes no difference.  Each new
-award, and each award that falls, is appended to a log; an award stands as long as any athlete's line
-still holds it.
+awards seen and whether they were withdrawn, so the order of arrival makes no difference.  When lines
+or a correction arrive, the awards of their athlete and Games are appended to a log as they are now; an
+award stands as long as any athlete's line still holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from podium.operators.cleaning import clean_result_columns
 from podium.operators.relations import AWARD_KEY, filter_medalled, filter_non_youth
@@ -26,25 +22,8 @@ _AWARD_SCHEMA = ("year int, type string, discipline string, noc string, event st
 _CHANGE_SCHEMA = "athlete_id long, games string, award string, stands boolean"
 
 
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of one athlete's awards at one Games; awards are JSON texts, one a line in the state."""
-    withdrawn, text = state.get if state.exists else (False, "")
-    known = set(text.split("\n")) - {""}
-    arrived, corrected = set(), False
-    for batch in batches:
-        awards = batch["award"]
-        arrived.update(awards.dropna())
-        corrected = corrected or bool(awards.isna().any())
-    fall = corrected and not withdrawn
-    withdrawn = withdrawn or corrected
-    changed = sorted(arrived - known | (known if fall else set()))
-    state.update((withdrawn, "\n".join(sorted(known | arrived))))
-    yield pd.DataFrame({"athlete_id": [key[0]] * len(changed), "games": [key[1]] * len(changed),
-                        "award": changed, "stands": [not withdrawn] * len(changed)})
-
-
 def medal_changes(raw_results: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Awards as they appear and fall, per athlete and Games, over two streams.
+    """The awards of every athlete and Games that something arrived for, over two streams.
 
     A row of ``corrections`` (athlete_id, Games) withdraws the medals of all lines with exactly this
     athlete and Games, whether they arrive before or after it.
@@ -54,9 +33,10 @@ def medal_changes(raw_results: DataFrame, corrections: DataFrame) -> DataFrame:
         "athlete_id", "games", F.to_json(F.struct(*AWARD_KEY)).alias("award"))
     withdrawn = corrections.where("Games is not null").select(
         "athlete_id", F.col("Games").alias("games"), F.lit(None).cast("string").alias("award"))
-    return lines.union(withdrawn).groupBy("athlete_id", "games").applyInPandasWithState(
-        _follow, _CHANGE_SCHEMA, "withdrawn boolean, awards string", "update",
-        GroupStateTimeout.NoTimeout)
+    # Built-in aggregates keep the state: calling Python for each athlete and Games takes far longer.
+    held = lines.union(withdrawn).groupBy("athlete_id", "games").agg(
+        F.collect_set("award").alias("awards"), F.bool_and(F.col("award").isNotNull()).alias("stands"))
+    return held.select("athlete_id", "games", F.explode("awards").alias("award"), "stands")
 
 
 def running_corrected_medals(spark: SparkSession, results_dir: str, corrections_dir: str,

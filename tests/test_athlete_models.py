@@ -13,6 +13,8 @@ import pytest
 from podium import streaming
 from podium.plans import components, people, physique, spans, strength
 from podium.schemas import CLEAN_BIOS_SCHEMA, CLEAN_RESULTS_SCHEMA, RAW_BIOS_SCHEMA, RAW_RESULTS_SCHEMA
+from podium.streaming.corrections import CORRECTIONS_SCHEMA, medal_changes
+from podium.streaming.ingest import read_raw_stream
 
 
 def frame(spark, schema, lines):
@@ -133,3 +135,12 @@ def test_corrections_lower_counts_in_any_order(spark, tmp_path):
         ("NOR", 2, 1), (None, 1, 1), ("FRA", 2, 1)}
     assert arrive([line(3, "Double", "NOR")], [(2, games)]) == {
         ("NOR", 3, 0), (None, 1, 1), ("FRA", 2, 1)}
+
+
+def test_corrections_are_followed_without_python(spark, tmp_path, capsys):
+    for name, schema in (("lines", RAW_RESULTS_SCHEMA), ("corrections", CORRECTIONS_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}")
+    medal_changes(read_raw_stream(spark, f"{tmp_path}/lines", RAW_RESULTS_SCHEMA),
+                  read_raw_stream(spark, f"{tmp_path}/corrections", CORRECTIONS_SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
