@@ -131,9 +131,13 @@ def parse_quality_profile(raw_results: DataFrame, raw_bios: DataFrame) -> DataFr
 
 
 def duplicate_result_rows(raw_results: DataFrame) -> DataFrame:
-    """Result lines present more than once (all nine columns equal), with copies."""
+    """Result lines present more than once (all nine columns equal), with copies.
+
+    Lines are dealt by their values before they are counted.  Hardly any line has copies, so counting
+    first would make each task hold nearly all lines of the file it reads.
+    """
     cols = list(RAW_RESULTS_COLUMNS)
-    return (raw_results.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (raw_results.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
@@ -201,7 +205,8 @@ def validation_summary(raw_results: DataFrame, raw_bios: DataFrame,
                 for name, pair in checks.items()]
         return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
-    copies = raw_results.groupBy(*raw_results.columns).agg(one.alias("c"))
+    copies = raw_results.repartition(*raw_results.columns).groupBy(*raw_results.columns).agg(
+        one.alias("c"))
     lines = raw_results.groupBy("athlete_id").agg(one.alias("lines"))
     bios = raw_bios.groupBy(F.col("athlete_id").alias("_bio_id")).agg(one.alias("bios"))
     athletes = lines.join(bios, F.col("athlete_id") == F.col("_bio_id"), "full")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.plans import analytics, audits, pipeline, reports, tables
+from podium.sources.parquet import RawTables
 
 
 def plan_text(df, capsys) -> str:
@@ -124,3 +125,16 @@ def test_salting_spreads_one_hot_athlete(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(sizes) == 4000
     assert max(sizes) < 4000 / 2
+
+
+@pytest.mark.parametrize("job", ["duplicates", "summary"])
+def test_lines_are_dealt_before_they_are_counted(spark, tiny_dir, capsys, job):
+    raw = RawTables(spark, tiny_dir)
+    df = {
+        "duplicates": lambda: audits.duplicate_result_rows(raw.raw_results),
+        "summary": lambda: audits.validation_summary(raw.raw_results, raw.raw_bios, raw.committees),
+    }[job]()
+    capsys.readouterr()
+    df.explain()
+    _, dealt, below = capsys.readouterr().out.partition("REPARTITION_BY_COL")
+    assert dealt and "Aggregate" not in below.split("FileScan")[0]
