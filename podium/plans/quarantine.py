@@ -22,7 +22,8 @@ def mark_faulty_results(raw_results: DataFrame, raw_bios: DataFrame,
     ``unknown_committee``, ``no_biography`` and ``unknown_medal``.  Equal lines are counted first,
     so each is looked up once.
     """
-    lines = raw_results.groupBy(*RAW_RESULTS_COLUMNS).agg(F.count("*").alias("_lines"))
+    # Equal lines have one athlete, so this shuffle serves both the count and the search for biographies.
+    lines = raw_results.repartition("athlete_id").groupBy(*RAW_RESULTS_COLUMNS).agg(F.count("*").alias("_lines"))
     codes = committees.select(F.col("NOC").alias("_code")).distinct()
     athletes = raw_bios.select(F.col("athlete_id").alias("_athlete")).distinct()
     looked_up = (lines.join(codes, F.col("NOC") == F.col("_code"), "left")
