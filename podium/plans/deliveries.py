@@ -44,7 +44,10 @@ def changed_lines(saved: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     both = saved.select(*RAW_RESULTS_COLUMNS, F.lit(-1).alias("copies")).unionByName(
         delivered.select(*RAW_RESULTS_COLUMNS, F.lit(1).alias("copies")))
-    return both.groupBy(*RAW_RESULTS_COLUMNS).agg(F.sum("copies").alias("change")).where("change != 0")
+    # Equal lines have one athlete.  Dealt first, as most lines occur once in each table: no task holds
+    # all lines of a large file.
+    return both.repartition("athlete_id").groupBy(*RAW_RESULTS_COLUMNS).agg(
+        F.sum("copies").alias("change")).where("change != 0")
 
 
 def apply_results_delivery(store: SavedTables, raw_delivery: DataFrame) -> DataFrame:

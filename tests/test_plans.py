@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans import analytics, audits, pipeline, profiles, quarantine, reports, tables
+from podium.plans import analytics, audits, deliveries, pipeline, profiles, quarantine, reports, tables
 from podium.sources.parquet import RawTables
 
 
@@ -127,7 +127,7 @@ def test_salting_spreads_one_hot_athlete(spark):
     assert max(sizes) < 4000 / 2
 
 
-@pytest.mark.parametrize("job", ["duplicates", "summary", "quarantine", "profiles"])
+@pytest.mark.parametrize("job", ["duplicates", "summary", "quarantine", "profiles", "delivery"])
 def test_lines_are_dealt_before_they_are_counted(spark, tiny_dir, capsys, job):
     raw = RawTables(spark, tiny_dir)
     df = {
@@ -135,6 +135,7 @@ def test_lines_are_dealt_before_they_are_counted(spark, tiny_dir, capsys, job):
         "summary": lambda: audits.validation_summary(raw.raw_results, raw.raw_bios, raw.committees),
         "quarantine": lambda: quarantine.mark_faulty_results(raw.raw_results, raw.raw_bios, raw.committees),
         "profiles": lambda: profiles.athlete_profiles(raw.results, raw.bios),
+        "delivery": lambda: deliveries.changed_lines(raw.raw_results, raw.raw_results),
     }[job]()
     capsys.readouterr()
     df.explain()
