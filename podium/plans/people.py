@@ -4,11 +4,15 @@ Names at most one character apart are found without comparing all of them.  A re
 equal names once it is taken out of both at the same place; an extra character leaves the shorter name
 once it is taken out of the longer one.  So each name is filed under what is left without each of its
 characters, and only names filed together are linked.
+
+Most names resemble no other one, so names are first filed under their two halves: a single changed character
+leaves one of them as it was.  Only names that share a half are filed under texts without a character, and
+that takes place where the half was filed, so these many texts aren't shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.bios import display_name
@@ -18,6 +22,50 @@ from podium.sources.parquet import RawTables
 BIRTH_YEAR_PATTERN = r"[0-9]{4}"
 
 
+HALF = ["year", "country", "half"]
+
+
+def _sharing_a_half(names: DataFrame) -> DataFrame:
+    """Names filed under each of their halves, without those that are alone there.
+
+    A file holds names of one length and, with ``longer``, names with one character more that keep the half
+    when that character is taken out.  ``half`` is a hash; files that it mixes up are told apart later on.
+    """
+    length = F.length("name")
+    halves = F.array(*[
+        F.struct(F.xxhash64(size, F.lit(side), text(size)).alias("half"), F.lit(longer).alias("longer"))
+        for longer, size in ((False, length), (True, length - 1))
+        for side, text in (("start", lambda size: F.substring("name", F.lit(1), F.floor(size / 2).cast("int"))),
+                           ("end", lambda size: F.substring("name", 1 + length - F.ceil(size / 2).cast("int"),
+                                                            length)))])
+    together = Window.partitionBy(*HALF)
+    return (names.select("node", "year", "country", "name", F.inline(halves))
+            .withColumns({"rows": F.count("*").over(together),
+                          "shorter": F.count(F.when(~F.col("longer"), 1)).over(together)})
+            .where("rows > 1 and shorter > 0").drop("rows", "shorter"))
+
+
+def _shared_files(names: DataFrame) -> DataFrame:
+    """Names at most one character apart: all ``nodes`` of a file belong to its ``centre``."""
+    def without(place):
+        return F.concat(F.substring("name", F.lit(1), place - 1),
+                        F.substring("name", place + 1, F.length("name")))
+
+    # Place 0 holds whole names and longer names without any one character, the others tell the place.
+    places = F.sequence(F.lit(1), F.length("name"))
+    filed = F.when(F.col("longer"), F.transform(places, lambda p: F.struct(
+        F.lit(0).alias("place"), without(p).alias("text")))).otherwise(F.concat(
+            F.array(F.struct(F.lit(0).alias("place"), F.col("name").alias("text"))),
+            F.transform(places, lambda p: F.struct(p.alias("place"), without(p).alias("text")))))
+    # Equal names are one node by now, so a file holds no more names than there are characters to
+    # put into one place (or into any place of the whole name).
+    return (names.select("node", "longer", *HALF, F.inline(filed))
+            .groupBy(*HALF, "place", "text")
+            .agg(F.collect_set("node").alias("nodes"),
+                 F.min(F.when(~F.col("longer"), F.col("node"))).alias("centre"))
+            .where("size(nodes) > 1 and centre is not null"))
+
+
 def same_person_bios(raw_bios: DataFrame) -> DataFrame:
     """The athletes that are one person under several ids: (athlete_id, person_id).
 
@@ -35,28 +83,8 @@ def same_person_bios(raw_bios: DataFrame) -> DataFrame:
         "athlete_id is not null and name != '' and year != '' and country is not null").distinct()
     names = rows.groupBy(*person).agg(F.min("athlete_id").alias("node"))
     namesakes = rows.join(names, person).where("athlete_id != node").select("athlete_id", "node")
-
-    def without(place):
-        return F.concat(F.substring("name", F.lit(1), place - 1),
-                        F.substring("name", place + 1, F.length("name")))
-
-    # Place 0 holds whole names and names without any one character, the others tell the place.
-    places = F.sequence(F.lit(1), F.length("name"))
-    filed = F.concat(
-        F.array(F.struct(F.lit(0).alias("place"), F.col("name").alias("text"),
-                         F.lit(True).alias("whole"))),
-        F.transform(places, lambda p: F.struct(p.alias("place"), without(p).alias("text"),
-                                               F.lit(True).alias("whole"))),
-        F.transform(places, lambda p: F.struct(F.lit(0).alias("place"), without(p).alias("text"),
-                                               F.lit(False).alias("whole"))))
-    # Equal names are one node by now, so a file holds no more names than there are characters to
-    # put into one place (or into any place of the whole name).
-    files = (names.select("node", "year", "country", F.inline(filed))
-             .groupBy("year", "country", "place", "text")
-             .agg(F.collect_set("node").alias("nodes"),
-                  F.min(F.when(F.col("whole"), F.col("node"))).alias("centre"))
-             .where("size(nodes) > 1 and centre is not null"))
-    misspelt = files.select(F.explode("nodes").alias("athlete_id"), F.col("centre").alias("node"))
+    misspelt = _shared_files(_sharing_a_half(names)).select(
+        F.explode("nodes").alias("athlete_id"), F.col("centre").alias("node"))
     return connected_components(namesakes.union(misspelt)).select(
         F.col("id").alias("athlete_id"), F.col("component").alias("person_id"))
 

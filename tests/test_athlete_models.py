@@ -51,6 +51,17 @@ def test_same_person_bios(spark, monkeypatch, share):
     assert root and {r["athlete_id"]: r["person_id"] for r in found} == root and len(found) == len(root)
 
 
+def test_only_names_that_share_a_half_are_filed_further(spark, capsys):
+    names = ["Anna Berg", "Anna Borg", "Ana Berg", "Carl Lund", "Dora Holm"]
+    nodes = spark.createDataFrame([(k, "1900", "X", name) for k, name in enumerate(names)],
+                                  "node long, year string, country string, name string")
+    sharing = people._sharing_a_half(nodes)
+    assert {r["name"] for r in sharing.collect()} == set(names[:3])
+    people._shared_files(sharing).explain()
+    # Names are dealt by their halves once; their texts without a character stay there.
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_year_spans(spark):
     years = {1900: range(0, 4000), 1904: range(3000, 9000), 1908: range(5), 1912: range(8000, 8100)}
     lines = [{"year": y, "event": "Run", "athlete_id": i} for y, ids in years.items() for i in ids]
