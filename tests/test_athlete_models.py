@@ -9,6 +9,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from podium import streaming
 from podium.plans import components, people, physique, spans, strength
@@ -97,6 +98,30 @@ def test_strength_solves_the_equations(spark):
     assert found[0]["results"] == sum(r[3] == 0 for r in results)
 
 
+@pytest.mark.parametrize("few", [strength.FEW_CONTESTS, 0])
+def test_strength_is_the_same_however_levels_travel(spark, monkeypatch, few):
+    monkeypatch.setattr(strength, "FEW_CONTESTS", few)
+    lines = [{"event": event, "athlete_id": i, "place": i} for event in ("Run", "Jump") for i in (1, 2)]
+    found = {r["athlete_id"]: r["strength"] for r in
+             strength.athlete_strength(frame(spark, CLEAN_RESULTS_SCHEMA, lines)).collect()}
+    # Both levels are half the logarithm of 2; the athletes stand two thirds of that above and below.
+    assert found == pytest.approx({1: 2 ** (1 / 3), 2: 2 ** (-1 / 3)}, rel=0.01)
+
+
+def test_entries_stay_with_their_athletes(spark, capsys):
+    lines = [{"event": event, "athlete_id": i, "place": i} for event in ("Run", "Jump") for i in (1, 2)]
+    entries = strength.dealt_entries(frame(spark, CLEAN_RESULTS_SCHEMA, lines)).persist()
+    levels = entries.groupBy("contest").agg(F.lit(1.0).alias("level"))
+    assert entries.count() == 4
+    strength.answers(entries, F.broadcast(levels), F.col("n") * F.col("level")).explain()
+    entries.unpersist()
+    plan = capsys.readouterr().out
+    # One shuffle, of sums by contest, stands above the first reading of the entries.
+    above = plan[:plan.index("Window")]
+    assert above.count("Exchange") == 1 and "Exchange hashpartitioning(contest" in above
+    assert "Exchange" not in plan[plan.index("Window"):plan.index("BroadcastHashJoin")]
+
+
 def test_own_measurements_do_not_enter_their_estimates(spark):
     rng = np.random.default_rng(3)
     sexes = {i: ("Male", "Female")[i % 2] for i in range(60)}
