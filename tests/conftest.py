@@ -30,6 +30,8 @@ def spark(scratch):
     session = (
         SparkSession.builder.master("local[8]")
         .appName("podium-tests")
+        # All tests share one JVM, which also holds their in-memory databases.
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
